@@ -26,10 +26,22 @@ def parse_date_key_col(dt_key: str | Column = "dtKey") -> Column:
     """Read an integer ``yyyyMMdd`` day key as a date.
 
     Keys that are NULL or not a real calendar date (20170230, 2017, 0) give
-    NULL instead of failing the job, also under ANSI mode.
+    NULL instead of failing the job, also under ANSI mode.  The key is split
+    arithmetically into year, month and day and checked against the length
+    of the month (Gregorian leap years) before ``make_date``.  This small
+    integer expression is several times cheaper than formatting the key as
+    text and parsing it, and gives the same dates for every eight-digit key.
     """
     key = F.col(dt_key) if isinstance(dt_key, str) else dt_key
-    return F.try_to_date(key.cast("string"), "yyyyMMdd")
+    y = (key / 10000).cast("int")
+    m = (key / 100).cast("int") % 100
+    d = key % 100
+    leap = ((y % 4) == 0) & (((y % 100) != 0) | ((y % 400) == 0))
+    month_len = (
+        F.when(m == 2, F.when(leap, 29).otherwise(28)).when(m.isin(4, 6, 9, 11), 30).otherwise(31)
+    )
+    ok = (key >= 10000101) & (key <= 99991231) & m.between(1, 12) & (d >= 1) & (d <= month_len)
+    return F.when(ok, F.make_date(y, m, d))
 
 
 def week_of_year_col(date: str | Column = "date") -> Column:

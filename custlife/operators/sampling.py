@@ -5,7 +5,8 @@ Every row gets a tag from a seeded hash of its content, and a sample is the
 seed, so the sample is the same however the data is partitioned.
 
 The ``k`` smallest tags are found without a global sort: rows are counted
-per tag-prefix bucket (a partial aggregate of at most 2**20 rows), running
+per tag-prefix bucket (a partial aggregate; the prefix length is chosen
+from the row count so that a bucket holds about a thousand rows), running
 bucket totals locate the one bucket that holds the k-th tag, and only that
 bucket's rows are ranked.  Rows in lower buckets are taken whole.
 """
@@ -14,6 +15,7 @@ from __future__ import annotations
 
 import math
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -21,52 +23,118 @@ from custlife.functions.columns import null_safe_join, sample_tag_col
 from custlife.operators.panel import SEQ_PANEL_CTE
 from custlife.sources.tables import TRANSACTION_COLUMNS
 
-PREFIX_HEX = 5  # 16**5 = 1,048,576 buckets
+ROWS_PER_BUCKET = 1000
+MAX_BUCKET_BITS = 24  # at most 16,777,216 buckets
 
 
-def md5_bucket(tag: Column) -> Column:
-    """The bucket of an md5 hex tag: its first five hex digits as a number."""
-    return F.conv(F.substring(tag, 1, PREFIX_HEX), 16, 10).cast("int")
+def bucket_bits(n_rows: int) -> int:
+    """Bits of the bucket prefix: about ``ROWS_PER_BUCKET`` rows per bucket."""
+    if n_rows <= ROWS_PER_BUCKET:
+        return 4
+    return max(4, min(MAX_BUCKET_BITS, math.ceil(math.log2(n_rows / ROWS_PER_BUCKET))))
 
 
-def flag_smallest(df: DataFrame, k: int, tag: Column, flag: str = "is_selected") -> DataFrame:
-    """Adds ``flag`` = 1 on the ``k`` rows with the smallest ``tag``, else 0.
+def hash_tag(seed: int, *cols: str | Column) -> Column:
+    """A seeded 64-bit hash of the columns, a cheap tag for samples."""
+    return F.xxhash64(F.lit(seed), *[F.col(c) if isinstance(c, str) else c for c in cols])
 
-    ``tag`` must be a lowercase md5 hex string.  Ties (identical tags) are
-    broken arbitrarily among the tied rows.
+
+def _top_bits(df: DataFrame) -> DataFrame:
+    """Adds ``__top``: the first 24 bits of the tag, in the tag's order.
+
+    An md5 hex tag gives its first six hex digits; a 64-bit hash its top 24
+    bits read as unsigned.  Within one bucket the rest of the tag orders the
+    rows.
+    """
+    kind = df.schema["__tag"].dataType.typeName()
+    if kind == "string":
+        top = F.conv(F.substring("__tag", 1, MAX_BUCKET_BITS // 4), 16, 10).cast("long")
+    else:
+        top = F.shiftrightunsigned(F.col("__tag"), 64 - MAX_BUCKET_BITS)
+    return df.withColumn("__top", top)
+
+
+def _with_bucket(t: DataFrame, n_rows: int) -> DataFrame:
+    shift = MAX_BUCKET_BITS - bucket_bits(n_rows)
+    return t.withColumn("__bucket", F.shiftright(F.col("__top"), shift))
+
+
+def _cut(t: DataFrame, k: int) -> tuple[int, int]:
+    """The bucket holding the k-th smallest tag and how many rows to take from it.
+
+    One job over the bucket counts (at most 2**24 rows, ranked in one task);
+    only two numbers come back to the driver.  When ``k`` covers every row
+    the cut lies past the last bucket.
     """
-    t = df.withColumn("__tag", tag).withColumn("__bucket", md5_bucket(F.col("__tag")))
     counts = t.groupBy("__bucket").agg(F.count(F.lit(1)).alias("__n"))
     counts = counts.withColumn("__end", F.sum("__n").over(Window.orderBy("__bucket")))
-    counts = counts.withColumn("__start", F.col("__end") - F.col("__n"))
-    cut = counts.filter((F.col("__start") < k) & (F.col("__end") >= k)).select(
-        F.col("__bucket").alias("__cut"), (F.lit(k) - F.col("__start")).alias("__need")
-    )
-    # One row when k is within the row count; none when all rows are taken.
-    cut = cut.unionByName(
-        counts.agg(F.max("__end").alias("__total")).filter(F.coalesce(F.col("__total"), F.lit(0)) < k).select(
-            F.lit(1 << 30).alias("__cut"), F.lit(0).cast("long").alias("__need")
-        )
+    row = (
+        counts.filter(F.col("__end") >= k)
+        .orderBy("__bucket")
+        .select("__bucket", (F.lit(k) - F.col("__end") + F.col("__n")).alias("__need"))
+        .first()
     )
-    t = t.crossJoin(F.broadcast(cut))
-    outside = t.filter(F.col("__bucket") != F.col("__cut")).withColumn(
-        flag, (F.col("__bucket") < F.col("__cut")).cast("int")
-    )
-    at_cut = t.filter(F.col("__bucket") == F.col("__cut"))
-    rank = F.row_number().over(Window.partitionBy("__bucket").orderBy("__tag"))
-    at_cut = at_cut.withColumn(flag, (rank <= F.col("__need")).cast("int"))
-    return outside.unionByName(at_cut).drop("__tag", "__bucket", "__cut", "__need")
+    if row is None:
+        return 1 << 62, 0
+    return int(row["__bucket"]), int(row["__need"])
+
 
+def _ranked_cut(t: DataFrame, cut: int, need: int, flag: str, tiebreak) -> DataFrame:
+    order = [F.col("__tag"), *[F.col(c).asc_nulls_last() for c in tiebreak]]
+    rank = F.row_number().over(Window.partitionBy("__bucket").orderBy(*order))
+    return t.filter(F.col("__bucket") == cut).withColumn(flag, (rank <= need).cast("int"))
 
-def smallest(df: DataFrame, k: int, tag: Column) -> DataFrame:
-    """The ``k`` rows of ``df`` with the smallest ``tag`` (all rows if fewer)."""
-    return flag_smallest(df, k, tag, "__sel").filter(F.col("__sel") == 1).drop("__sel")
+
+def flag_smallest(
+    df: DataFrame,
+    tag: Column,
+    k: int | None = None,
+    fraction: float | None = None,
+    flag: str = "is_selected",
+    tiebreak: tuple[str, ...] = (),
+) -> DataFrame:
+    """Adds ``flag`` = 1 on the rows with the smallest ``tag``, else 0.
+
+    Flags ``k`` rows, or ``ceil(fraction * N)`` of the ``N`` rows.  ``tag``
+    is an md5 hex string or a 64-bit hash; ties are ordered by ``tiebreak``
+    columns (identical rows are interchangeable).  The tagged frame is
+    persisted, since it is read three times: to count, to locate the cut and
+    to flag; the row count sizes the buckets so that the boundary bucket,
+    the only one ranked, holds about ``ROWS_PER_BUCKET`` rows.
+    """
+    t = _top_bits(df.withColumn("__tag", tag)).persist(StorageLevel.MEMORY_AND_DISK)
+    n = t.count()
+    if k is None:
+        k = math.ceil(fraction * n)
+    t = _with_bucket(t, n)
+    cut, need = _cut(t, k)
+    outside = t.filter(F.col("__bucket") != cut).withColumn(flag, (F.col("__bucket") < cut).cast("int"))
+    out = outside.unionByName(_ranked_cut(t, cut, need, flag, tiebreak))
+    return out.drop("__tag", "__top", "__bucket")
+
+
+def smallest(df: DataFrame, k: int, tag: Column, tiebreak: tuple[str, ...] = ()) -> DataFrame:
+    """The ``k`` rows of ``df`` with the smallest ``tag`` (all rows if fewer).
+
+    Nothing is persisted: after one count and one pass over the bucket
+    counts, only rows in buckets up to the cut are kept, so for a small
+    ``k`` the last pass is a selective filter.
+    """
+    n = df.count()
+    t = _with_bucket(_top_bits(df.withColumn("__tag", tag)), n)
+    cut, need = _cut(t, k)
+    below = t.filter(F.col("__bucket") < cut)
+    at = _ranked_cut(t, cut, need, "__sel", tiebreak).filter(F.col("__sel") == 1).drop("__sel")
+    return below.unionByName(at).drop("__tag", "__top", "__bucket")
 
 
 def sample_customers(tx: DataFrame, n: int = 30000, seed: int = 42) -> DataFrame:
-    """Exactly ``min(n, customers)`` distinct customers, drawn uniformly."""
+    """Exactly ``min(n, customers)`` distinct customers, drawn uniformly.
+
+    Customers are ranked by a seeded 64-bit hash of their key.
+    """
     customers = tx.select("custKey").distinct()
-    return smallest(customers, n, sample_tag_col(seed, "custKey"))
+    return smallest(customers, n, hash_tag(seed, "custKey"), tiebreak=("custKey",))
 
 
 def restrict_to_customers(tx: DataFrame, customers: DataFrame) -> DataFrame:
@@ -90,8 +158,7 @@ def sample_rows(df: DataFrame, n: int = 1000, seed: int = 42, columns=TRANSACTIO
     Repeated identical rows are distinct rows: they share a tag, and when
     the cut falls among them only as many as needed are taken.
     """
-    tag = sample_tag_col(seed, *[F.coalesce(F.col(c).cast("string"), F.lit("\\N")) for c in columns])
-    return smallest(df, n, tag)
+    return smallest(df, n, hash_tag(seed, *columns), tiebreak=tuple(columns))
 
 
 def train_test_split(
@@ -101,11 +168,10 @@ def train_test_split(
 
     The tag of a row is the md5 of ``seed:custKey:ymo:week`` (dates as
     ``yyyy-MM-dd``, a NULL key omitted).  A customer can have rows on both
-    sides.  N comes from a count of the (persisted) panel.
+    sides.  The tagged panel is persisted once and serves the count, the
+    cut and the flags.
     """
-    n = panel.count()
-    k = math.ceil(ratio * n)
-    return flag_smallest(panel, k, sample_tag_col(seed, *keys), "is_train")
+    return flag_smallest(panel, sample_tag_col(seed, *keys), fraction=ratio, flag="is_train")
 
 
 def first_customers(customers: DataFrame, n: int = 1000) -> DataFrame:

@@ -11,9 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from custlife.functions.columns import check_semantics, discounted_value_col, sample_tag_col
+from custlife.functions.columns import check_semantics, discounted_value_col
 from custlife.operators.panel import DATED_LINES_SQL
-from custlife.operators.sampling import smallest
+from custlife.operators.sampling import hash_tag, smallest
 
 PR_DISCOUNT = 0.05
 
@@ -86,7 +86,7 @@ def score_clv(clv: DataFrame, semantics: str = "corrected", pr_discount: float =
 
 def score_clv_sample(scored: DataFrame, n: int = 1000, seed: int = 42) -> DataFrame:
     """The scored rows of a uniform sample of ``n`` customers, each with its own key."""
-    return smallest(scored, n, sample_tag_col(seed, "custKey"))
+    return smallest(scored, n, hash_tag(seed, "custKey"), tiebreak=("custKey",))
 
 
 # DuckDB SQL of the same results.

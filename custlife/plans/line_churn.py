@@ -9,17 +9,14 @@ fit.  The output is the scored test lines.
 
 from __future__ import annotations
 
-import math
-
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from custlife.functions.columns import check_semantics, null_safe_join, sample_tag_col
+from custlife.functions.columns import check_semantics, null_safe_join
 from custlife.operators.churn import classify_churn, fit_churn_model, predict_churn
 from custlife.operators.lifetimes import HORIZON, customer_lifetimes_from_lines
 from custlife.operators.panel import sequenced_lines
-from custlife.operators.sampling import flag_smallest
+from custlife.operators.sampling import flag_smallest, hash_tag
 
 TEST_THRESHOLD = 0.02
 
@@ -54,10 +51,11 @@ def line_churn_model(tx: DataFrame, semantics: str = "corrected", seed: int = 42
     """
     lines = label_lines(sequenced_lines(tx), semantics)
     lines = lines.select("custKey", "date", "ymo", "j", "purchase_seq", "lifetime_seq", "timelag", "gross", "churned")
-    lines = lines.persist(StorageLevel.MEMORY_AND_DISK)
-    k = math.ceil(ratio * lines.count())
-    split = flag_smallest(lines, k, sample_tag_col(seed, "custKey", "purchase_seq"), "is_train")
-    split = split.persist(StorageLevel.MEMORY_AND_DISK)
+    # (custKey, purchase_seq) identifies a line, so the tag orders lines totally.
+    split = flag_smallest(
+        lines, hash_tag(seed, "custKey", "purchase_seq"), fraction=ratio, flag="is_train",
+        tiebreak=("custKey", "purchase_seq"),
+    )
     model = fit_churn_model(split.filter(F.col("is_train") == 1))
     test = split.filter(F.col("is_train") == 0)
     return classify_churn(predict_churn(model, test), TEST_THRESHOLD)

@@ -19,7 +19,6 @@ from __future__ import annotations
 import os
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -75,9 +74,8 @@ def clv_projection(
     check_semantics(semantics)
     spark = tx.sparkSession
     panel = sequenced_panel(tx, grain)
-    labelled = label_churn(panel, semantics, grain=grain)
-    labelled = train_test_split(labelled, ratio, seed, ("custKey", *panel_keys(grain)))
-    labelled = labelled.persist(StorageLevel.MEMORY_AND_DISK)
+    # The split persists the labelled panel (with its tags) before the fit.
+    labelled = train_test_split(label_churn(panel, semantics, grain=grain), ratio, seed, ("custKey", *panel_keys(grain)))
 
     fitted = fit_churn_model(labelled.filter(F.col("is_train") == 1))
     path = model_path or os.path.join(run_dir(spark, "churn_model"), "model")
