@@ -13,6 +13,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GeneralizedLinearRegression, GeneralizedLinearRegressionModel
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -71,10 +72,15 @@ def fit_churn_model(
     if check["lo"] == check["hi"]:
         raise ValueError(f"the churn model needs both classes; every training row has churned = {check['lo']:.0f}")
     assembled = VectorAssembler(inputCols=list(features), outputCol="features", handleInvalid="skip").transform(data)
+    # Each iteration passes over the training rows; keep the assembled vectors.
+    assembled = assembled.select("churned", "features").persist(StorageLevel.MEMORY_AND_DISK)
     glm = GeneralizedLinearRegression(
         family="binomial", link="logit", regParam=0.0, maxIter=max_iter, tol=tol, labelCol="churned"
     )
-    return ChurnModel(glm.fit(assembled), tuple(features))
+    try:
+        return ChurnModel(glm.fit(assembled), tuple(features))
+    finally:
+        assembled.unpersist()
 
 
 def coefficient_table(spark: SparkSession, model: ChurnModel) -> DataFrame:
@@ -194,3 +200,56 @@ def attach_final_scores(lifetimes: DataFrame, finals: DataFrame, semantics: str
     r = f.withColumnRenamed("custKey", "__fk")
     cond = lifetimes["custKey"].eqNullSafe(r["__fk"]) & (lifetimes["churned"] == r["final_churned"])
     return lifetimes.join(r, cond, "left").drop("__fk")
+
+
+def customer_scores(
+    scored: DataFrame, semantics: str = "corrected", grain: str = "month_week", horizon: int = 8
+) -> DataFrame:
+    """Each customer's lifetime row and final scored row, in one aggregate.
+
+    Gives the same rows as ``attach_final_scores(customer_lifetimes(...),
+    final_scores(...))`` but with a single shuffle by customer and no join:
+    the lifetime statistics and the final row (a ``max`` of a struct) are
+    computed side by side.  ``as_written`` keeps the final row only when its
+    label equals the customer's churn flag, as the natural join does.
+    """
+    check_semantics(semantics)
+    clock = "j" if semantics == "corrected" else "lifetime_seq"
+    if grain == "month":
+        order = ["ymo"]
+    elif semantics == "corrected":
+        order = ["ymo", "week"]
+    else:
+        order = ["week", "ymo"]
+    carried = [c for c in ("ymo", "week", "j", "churned", "timelag", "yhat", "alive_pr_rescale") if c in scored.columns]
+    rest = [c for c in carried if c not in order]
+    per = scored.groupBy("custKey").agg(
+        F.min(clock).cast("int").alias("firstdate"),
+        F.max(clock).cast("int").alias("lastdate"),
+        F.count(F.lit(1)).alias("npurchases"),
+        F.try_divide(F.sum("gross").cast("double"), F.count("gross")).alias("mupurchase"),
+        F.coalesce(F.sum("gross"), F.lit(0)).cast("decimal(28,2)").alias("histvalue"),
+        F.max(F.struct(*[F.col(c) for c in order], *[F.col(c) for c in rest])).alias("__final"),
+        *([F.max("n_months").cast("int").alias("__today")] if "n_months" in scored.columns else []),
+    )
+    if "__today" not in per.columns:
+        per = per.crossJoin(F.broadcast(scored.agg(F.max("j").cast("int").alias("__today"))))
+    cp = (F.col("__today") - F.col("lastdate")).cast("int")
+    per = per.select(
+        "custKey",
+        "firstdate",
+        "lastdate",
+        (F.col("lastdate") - F.col("firstdate") + 1).cast("int").alias("lifetime"),
+        cp.alias("currentperiod"),
+        "npurchases",
+        "mupurchase",
+        "histvalue",
+        (cp > horizon).cast("int").alias("churned"),
+        "__final",
+    )
+    keep = F.lit(True) if semantics == "corrected" else (F.col("__final.churned") == F.col("churned"))
+    finals = []
+    for c in carried:
+        name = "final_churned" if c == "churned" else c
+        finals.append(F.when(keep, F.col(f"__final.{c}")).alias(name))
+    return per.select(*[c for c in per.columns if c != "__final"], *finals)

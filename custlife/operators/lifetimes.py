@@ -30,6 +30,22 @@ def _today(df: DataFrame, col: str = "j", name: str = "__today") -> DataFrame:
     return df.agg(F.max(col).cast("int").alias(name))
 
 
+def _with_today(per: DataFrame, panel: DataFrame, col: str = "j") -> DataFrame:
+    """Adds ``__today`` to per-customer rows.
+
+    On the month clock it is the panel's ``n_months`` column, aggregated with
+    the customer (``__n_months``); otherwise a one-row aggregate over the
+    panel, cross-joined by broadcast.
+    """
+    if col == "j" and "__n_months" in per.columns:
+        return per.withColumnRenamed("__n_months", "__today")
+    return per.crossJoin(F.broadcast(_today(panel, col)))
+
+
+def _n_months_agg(panel: DataFrame) -> list:
+    return [F.max("n_months").alias("__n_months")] if "n_months" in panel.columns else []
+
+
 def _money_aggs() -> list:
     return [
         F.try_divide(F.sum("gross").cast("double"), F.count("gross")).alias("mupurchase"),
@@ -58,8 +74,9 @@ def customer_lifetimes(panel: DataFrame, semantics: str = "corrected", horizon:
         F.max(clock).cast("int").alias("lastdate"),
         F.count(F.lit(1)).alias("npurchases"),
         *_money_aggs(),
+        *_n_months_agg(panel),
     )
-    out = per.crossJoin(F.broadcast(_today(panel))).select(
+    out = _with_today(per, panel).select(
         "custKey",
         "firstdate",
         "lastdate",
@@ -162,7 +179,10 @@ def label_churn(
     whole = Window.partitionBy("custKey")
     ordered = whole.orderBy(*panel_keys(grain))
     last = F.max("j" if semantics == "corrected" else "lifetime_seq").over(whole)
-    p = panel.crossJoin(F.broadcast(_today(panel)))
+    if "n_months" in panel.columns:
+        p = panel.withColumn("__today", F.col("n_months"))
+    else:
+        p = panel.crossJoin(F.broadcast(_today(panel)))
     p = p.withColumn("__last", last)
     flagged = (F.col("__today") - F.col("__last")) > horizon
     p = p.withColumn("churned", (flagged & (F.col("j") == F.col("__last"))).cast("int"))

@@ -101,9 +101,27 @@ def period_index(panel: DataFrame) -> DataFrame:
     return months.withColumn("j", F.row_number().over(Window.orderBy("ymo")).cast("int"))
 
 
+def month_table(panel: DataFrame) -> DataFrame:
+    """The month index plus two data-set constants on every row.
+
+    ``n_months`` is the number of observed months (the largest ``j``, the
+    "today" of the recency measures) and ``first_year`` the year of the
+    first observed month (the origin of the running week clock).  Carrying
+    them on the broadcast month table puts them on every panel row without
+    another pass over the data.
+    """
+    whole = Window.partitionBy(F.lit(1))
+    return period_index(panel).select(
+        "ymo",
+        "j",
+        F.max("j").over(whole).cast("int").alias("n_months"),
+        F.year(F.min("ymo").over(whole)).alias("first_year"),
+    )
+
+
 def with_period_index(panel: DataFrame, months: DataFrame | None = None) -> DataFrame:
-    """Adds ``j`` to every panel row by a broadcast join with the month table."""
-    months = period_index(panel) if months is None else months
+    """Adds ``j``, ``n_months`` and ``first_year`` by a broadcast join with the month table."""
+    months = month_table(panel) if months is None else months
     return panel.join(F.broadcast(months), "ymo", "left")
 
 
@@ -158,11 +176,14 @@ def interpurchase_gaps(panel: DataFrame, semantics: str = "corrected") -> DataFr
     """Adds ``clock``, ``lweek`` (the previous row's clock) and ``diff``.
 
     Rows are in the customer's ``(ymo, week)`` order; ``lweek`` and ``diff``
-    are NULL on the first row.  The first year comes from a one-row
-    aggregate over the panel, cross-joined by broadcast.
+    are NULL on the first row.  The first year is the panel's ``first_year``
+    column (from the month table) when present, else a one-row aggregate
+    cross-joined by broadcast.
     """
     check_semantics(semantics)
-    if semantics == "corrected":
+    if semantics == "corrected" and "first_year" in panel.columns:
+        p = panel.withColumn("clock", week_clock_col(semantics, F.col("first_year")))
+    elif semantics == "corrected":
         y0 = panel.agg(F.min(F.year("ymo")).alias("__y0"))
         p = panel.crossJoin(F.broadcast(y0)).withColumn("clock", week_clock_col(semantics, F.col("__y0")))
         p = p.drop("__y0")
@@ -217,8 +238,7 @@ def sequenced_lines(tx: DataFrame, salt_buckets: int = 16) -> DataFrame:
     interchangeable, so the numbering is reproducible.
     """
     lines = dated_lines(tx)
-    months = period_index(lines)
-    lines = lines.join(F.broadcast(months), "ymo")
+    lines = lines.join(F.broadcast(period_index(lines)), "ymo")
     content = [F.col(c) for c in ("custKey", "dtKey", "SKU", "productDesc", "orderType", "tnsCount", "gross")]
     lines = lines.withColumn("__bucket", F.pmod(F.xxhash64(*content), F.lit(salt_buckets)).cast("int"))
     cell = ["custKey", "date", "__bucket"]

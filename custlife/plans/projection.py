@@ -30,8 +30,8 @@ from custlife.operators.churn import (
     fit_churn_model,
     predict_churn,
     rescale_alive,
+    customer_scores,
     final_scores,
-    attach_final_scores,
 )
 from custlife.operators.lifetimes import customer_lifetimes, label_churn, remaining_life
 from custlife.operators.panel import panel_keys, sequenced_panel
@@ -86,8 +86,10 @@ def clv_projection(
     test_scores = classify_churn(predict_churn(saved, test), TEST_THRESHOLD)
     scored = rescale_alive(classify_churn(predict_churn(saved, labelled), PANEL_THRESHOLD))
     finals = final_scores(scored, semantics, grain)
-    lifetimes = customer_lifetimes(panel, semantics)
-    attached = attach_final_scores(lifetimes, finals, semantics)
+    lifetimes = customer_lifetimes(labelled, semantics)
+    # Lifetimes and final rows in one aggregate over the scored panel; the
+    # same rows as attach_final_scores(lifetimes, finals), without the join.
+    attached = customer_scores(scored, semantics, grain)
     clv = score_clv(remaining_life(attached), semantics)
     return Projection(panel, labelled, lifetimes, fitted, test_scores, scored, finals, attached, clv)
 

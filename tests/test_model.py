@@ -95,3 +95,17 @@ def test_every_customer_gets_a_value(run):
     # a customer whose refunds outweigh purchases has a negative mean spend,
     # and its projected value keeps that sign
     assert clv.filter(F.col("clv_hat") * F.col("mupurchase") < 0).count() == 0
+
+
+@pytest.mark.parametrize("semantics", ["corrected", "as_written"])
+def test_fused_customer_scores_equal_the_join(spark, run, semantics):
+    from custlife.operators import lifetimes
+
+    cols = ["custKey", "lifetime", "mupurchase", "histvalue", "churned", "ymo", "week", "final_churned", "yhat",
+            "alive_pr_rescale"]
+    scored = run.scored
+    joined = churn.attach_final_scores(
+        lifetimes.customer_lifetimes(scored, semantics), churn.final_scores(scored, semantics), semantics
+    ).select(*cols)
+    fused = churn.customer_scores(scored, semantics).select(*cols)
+    assert joined.exceptAll(fused).count() == 0 and fused.exceptAll(joined).count() == 0
