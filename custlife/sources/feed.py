@@ -37,9 +37,6 @@ FEED_SCHEMA = T.StructType(
     ]
 )
 
-INTEGER_TEXT = r"^[+-]?[0-9]+$"
-MONEY_TEXT = r"^[+-]?[0-9]+(\.[0-9]{1,2})?$"
-
 _TYPES = {
     "custKey": "bigint",
     "dtKey": "int",
@@ -99,18 +96,41 @@ def _raw_field(name: str) -> Column:
     return F.when(v.isin("NA", ""), F.lit(None).cast("string")).otherwise(v)
 
 
+def _unsigned(raw: Column) -> Column:
+    return F.when(raw.startswith("+") | raw.startswith("-"), F.substring(raw, 2, 1 << 20)).otherwise(raw)
+
+
+def integer_shape(raw: Column) -> Column:
+    """True when ``raw`` is an optionally signed run of decimal digits.
+
+    Character checks (``translate``) instead of a regular expression: the
+    same answer as ``^[+-]?[0-9]+$`` at a fraction of the cost.
+    """
+    body = _unsigned(raw)
+    return (F.length(body) > 0) & (F.translate(body, "0123456789", "") == "")
+
+
+def money_shape(raw: Column) -> Column:
+    """True when ``raw`` is an optionally signed decimal with '.' and at most two decimals.
+
+    The same answer as ``^[+-]?[0-9]+(\\.[0-9]{1,2})?$``.
+    """
+    body = _unsigned(raw)
+    rest = F.translate(body, "0123456789", "")
+    dot = F.instr(body, ".")
+    decimals = F.length(body) - dot
+    return (F.length(body) > 0) & (
+        (rest == "") | ((rest == ".") & (dot > 1) & (decimals >= 1) & (decimals <= 2))
+    )
+
+
 def _typed(name: str, raw: Column) -> Column:
     t = _TYPES[name]
     if t == "string":
         return raw
-    pattern = MONEY_TEXT if name == "gross" else INTEGER_TEXT
-    return F.when(raw.rlike(pattern), raw.try_cast(t)).cast(t)
-
-
-def _valid_value(name: str, raw: Column) -> Column:
-    if _TYPES[name] == "string":
-        return F.lit(True)
-    return raw.isNull() | _typed(name, raw).isNotNull()
+    shape = money_shape(raw) if name == "gross" else integer_shape(raw)
+    # Only well-formed text reaches the cast, which then fails only on overflow.
+    return F.when(shape, raw.try_cast(t)).cast(t)
 
 
 def parse_lines(lines: DataFrame, keep: tuple[str, ...] = ("feed_file", "line_no")) -> DataFrame:
@@ -120,37 +140,32 @@ def parse_lines(lines: DataFrame, keep: tuple[str, ...] = ("feed_file", "line_no
     text), ``n_fields``, ``n_header``, ``extra_fields`` and ``reason``
     (NULL for a valid line, else ``field_count`` or ``bad_value``).  A value
     that does not parse as its type is NULL in the typed field.
+
+    Raw fields, typed fields and the verdict are separate projections, so
+    each field is extracted and cast once per line.
     """
     headers, data = split_header_and_data(lines)
     j = data.join(headers, "feed_file")
-    raws = {c: _raw_field(c) for c in TRANSACTION_COLUMNS}
+    known = F.array(*[F.lit(c) for c in TRANSACTION_COLUMNS])
     j = j.select(
         *keep,
         "line",
-        *[raws[c].alias(f"__raw_{c}") for c in TRANSACTION_COLUMNS],
+        *[_raw_field(c).alias(f"__raw_{c}") for c in TRANSACTION_COLUMNS],
         F.size("fields").alias("n_fields"),
         F.size("header").alias("n_header"),
-        (F.size(F.array_except("header", F.array(*[F.lit(c) for c in TRANSACTION_COLUMNS]))) > 0)
-        .cast("int")
-        .alias("extra_fields"),
+        (F.size(F.array_except("header", known)) > 0).cast("int").alias("extra_fields"),
     )
+    j = j.select("*", *[_typed(c, F.col(f"__raw_{c}")).alias(c) for c in TRANSACTION_COLUMNS])
     ok = F.lit(True)
     for c in TRANSACTION_COLUMNS:
-        ok = ok & _valid_value(c, F.col(f"__raw_{c}"))
+        if _TYPES[c] != "string":
+            ok = ok & (F.col(f"__raw_{c}").isNull() | F.col(c).isNotNull())
     reason = (
         F.when(F.col("n_fields") != F.col("n_header"), F.lit("field_count"))
         .when(~ok, F.lit("bad_value"))
         .otherwise(F.lit(None).cast("string"))
     )
-    return j.select(
-        *keep,
-        *[_typed(c, F.col(f"__raw_{c}")).alias(c) for c in TRANSACTION_COLUMNS],
-        "line",
-        "n_fields",
-        "n_header",
-        "extra_fields",
-        reason.alias("reason"),
-    )
+    return j.select(*keep, *TRANSACTION_COLUMNS, "line", "n_fields", "n_header", "extra_fields", reason.alias("reason"))
 
 
 def header_info(lines: DataFrame) -> DataFrame:
