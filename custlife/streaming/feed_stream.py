@@ -98,13 +98,34 @@ def _overwrite_months(df: DataFrame, path: str) -> None:
     )
 
 
+DERIVED = ("panel", "monthly", "churn_flags")
+
+
+def _closure(maintain) -> set:
+    """The derived tables to keep, with the tables each depends on."""
+    want = set(maintain)
+    unknown = want - set(DERIVED)
+    if unknown:
+        raise ValueError(f"unknown tables {sorted(unknown)}; choose from {DERIVED}")
+    if "churn_flags" in want:
+        want.add("monthly")
+    if "monthly" in want:
+        want.add("panel")
+    return want
+
+
 class FeedSink:
-    """The ``foreachBatch`` function of the feed stream."""
+    """The ``foreachBatch`` function of the feed stream.
+
+    ``maintain`` names the derived tables to keep current besides the
+    transactions, quarantine and ledger: ``panel`` (month-week),
+    ``monthly`` and ``churn_flags``.
+    """
 
-    def __init__(self, tables: FeedTables, horizon: int = HORIZON, refresh_flags: bool = True):
+    def __init__(self, tables: FeedTables, horizon: int = HORIZON, maintain=DERIVED):
         self.tables = tables
         self.horizon = horizon
-        self.refresh_flags = refresh_flags
+        self.maintain = _closure(maintain)
 
     def accepted_lines(self, batch: DataFrame, batch_id: int) -> tuple[DataFrame, DataFrame]:
         """The batch's deliveries with an ``accepted`` flag, and the accepted lines."""
@@ -140,6 +161,20 @@ class FeedSink:
         _write_batch(parsed.filter(F.col("reason").isNotNull()).select("feed_file", "line_no", "line", "reason"),
                      t.quarantine, batch_id)
 
+        if "panel" in self.maintain:
+            self.merge_panel(valid, batch_id)
+        if "churn_flags" in self.maintain:
+            self.write_churn_flags(spark)
+
+        _write_batch(deliveries, t.ledger, batch_id)
+        parsed.unpersist()
+        deliveries.unpersist()
+        batch.unpersist()
+
+    def merge_panel(self, valid: DataFrame, batch_id: int) -> None:
+        """Writes the batch's panel deltas and rebuilds the months it touched."""
+        spark = valid.sparkSession
+        t = self.tables
         dated = valid.withColumn("date", parse_date_key_col("dtKey")).filter(F.col("date").isNotNull())
         delta = dated.groupBy(
             "custKey", F.trunc("date", "month").alias("ymo"), week_of_year_col("date").alias("week")
@@ -160,13 +195,6 @@ class FeedSink:
             touched = [r["ymo"] for r in mine.collect()]
         if touched:
             self.upsert_months(spark, touched, batch_id)
-        if self.refresh_flags:
-            self.write_churn_flags(spark)
-
-        _write_batch(deliveries, t.ledger, batch_id)
-        parsed.unpersist()
-        deliveries.unpersist()
-        batch.unpersist()
 
     def upsert_months(self, spark: SparkSession, months: list, batch_id: int) -> None:
         """Rebuilds the panel and monthly partitions of ``months`` from the deltas."""
@@ -178,6 +206,8 @@ class FeedSink:
             F.sum("gross").cast("decimal(28,2)").alias("gross"), F.sum("num_sku").cast("bigint").alias("num_sku")
         )
         _overwrite_months(panel.select("custKey", "week", "gross", "num_sku", "ymo"), t.panel)
+        if "monthly" not in self.maintain:
+            return
         monthly = spark.read.parquet(t.panel).filter(F.col("ymo").isin(months)).groupBy("custKey", "ymo").agg(
             F.sum("gross").cast("decimal(28,2)").alias("gross"), F.sum("num_sku").cast("bigint").alias("num_sku")
         )
@@ -229,17 +259,18 @@ def run_feed_stream(
     root: str,
     checkpoint: str,
     max_files_per_trigger: int = 100,
-    refresh_flags: bool = True,
+    maintain=DERIVED,
 ) -> FeedTables:
     """Processes everything landed so far (``availableNow``) and returns the tables.
 
     Run it again later to pick up new deliveries: the checkpoint makes each
-    run start where the previous one stopped.
+    run start where the previous one stopped.  ``maintain`` limits the
+    derived tables kept current (see :class:`FeedSink`).
     """
     tables = FeedTables(root)
     query = (
         feed_stream_reader(spark, landing, max_files_per_trigger)
-        .writeStream.foreachBatch(FeedSink(tables, refresh_flags=refresh_flags))
+        .writeStream.foreachBatch(FeedSink(tables, maintain=maintain))
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
