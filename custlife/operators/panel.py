@@ -218,7 +218,22 @@ def filter_since(panel: DataFrame, start: str) -> DataFrame:
     return panel.filter(F.col("ymo") >= F.to_date(F.lit(start)))
 
 
-def sequenced_lines(tx: DataFrame, salt_buckets: int = 16) -> DataFrame:
+ROWS_PER_CELL = 100_000
+MAX_SALT = 4096
+
+
+def salt_for(lines: DataFrame, rows_per_cell: int = ROWS_PER_CELL) -> int:
+    """Salt buckets so that no ``(custKey, date, bucket)`` cell exceeds about ``rows_per_cell`` lines.
+
+    One aggregate (a partial count per customer and day, then a max) sizes
+    the salt from the hottest customer-day; only that number reaches the
+    driver.
+    """
+    hottest = lines.groupBy("custKey", "date").agg(F.count(F.lit(1)).alias("n")).agg(F.max("n")).first()[0]
+    return max(1, min(MAX_SALT, -(-(hottest or 0) // rows_per_cell)))
+
+
+def sequenced_lines(tx: DataFrame, salt_buckets: int | None = None) -> DataFrame:
     """Sales lines numbered per customer without resampling.
 
     Output per dated line: ``custKey, SKU, gross, date, ymo, j,
@@ -235,10 +250,13 @@ def sequenced_lines(tx: DataFrame, salt_buckets: int = 16) -> DataFrame:
     running offsets are computed over those counts (at most
     ``dates x salt_buckets`` rows per customer), and lines are numbered
     inside their bucket.  Identical lines share a bucket, and are
-    interchangeable, so the numbering is reproducible.
+    interchangeable, so the numbering is reproducible.  By default the salt
+    is sized from the hottest customer-day (:func:`salt_for`).
     """
     lines = dated_lines(tx)
     lines = lines.join(F.broadcast(period_index(lines)), "ymo")
+    if salt_buckets is None:
+        salt_buckets = salt_for(lines)
     content = [F.col(c) for c in ("custKey", "dtKey", "SKU", "productDesc", "orderType", "tnsCount", "gross")]
     lines = lines.withColumn("__bucket", F.pmod(F.xxhash64(*content), F.lit(salt_buckets)).cast("int"))
     cell = ["custKey", "date", "__bucket"]

@@ -75,3 +75,21 @@ def test_first_customers_in_key_order_nulls_last(spark):
     df = spark.createDataFrame([(None,), (5,), (2,), (9,)], "custKey long")
     assert [r.custKey for r in sampling.first_customers(df, 3).collect()] == [2, 5, 9]
     assert [r.custKey for r in sampling.first_customers(df, 10).collect()] == [2, 5, 9, None]
+
+
+def test_line_numbers_do_not_depend_on_salt(spark):
+    from custlife.operators import panel
+
+    tx = transactions(spark, data_dir("odd"))
+    cols = ["custKey", "date", "purchase_seq", "j", "lifetime_seq", "timelag"]
+    one = panel.sequenced_lines(tx, salt_buckets=1).select(*cols)
+    many = panel.sequenced_lines(tx, salt_buckets=64).select(*cols)
+    # numbering within a customer-day is open, but the set of numbers per day is fixed
+    def per_day(df):
+        rows = df.groupBy("custKey", "date").agg(F.collect_list("purchase_seq")).collect()
+        return sorted(((r[0], str(r[1]), tuple(sorted(r[2]))) for r in rows), key=str)
+    assert per_day(one) == per_day(many)
+    assert one.agg(F.sum("timelag")).first()[0] == many.agg(F.sum("timelag")).first()[0]
+    seqs = one.groupBy("custKey").agg(F.count(F.lit(1)).alias("n"), F.max("purchase_seq").alias("m"),
+                                      F.countDistinct("purchase_seq").alias("d"))
+    assert seqs.filter((F.col("n") != F.col("m")) | (F.col("n") != F.col("d"))).count() == 0
