@@ -89,16 +89,21 @@ def customer_lifetimes(panel: DataFrame, semantics: str = "corrected", horizon:
     return flag_churn(out, horizon)
 
 
-def customer_lifetimes_from_lines(lines: DataFrame, horizon: int = HORIZON) -> DataFrame:
+def customer_lifetimes_from_lines(lines: DataFrame, horizon: int = HORIZON, semantics: str = "corrected") -> DataFrame:
     """Lifetimes from dated lines with ``j``: ``npurchases`` counts active months.
 
     The distinct ``(custKey, j)`` pairs are taken first, a partial aggregate
     that collapses a customer's many lines before the shuffle.
+    ``as_written`` takes ``firstdate``/``lastdate`` from ``lifetime_seq``
+    (the lines must carry it) while ``today`` stays the largest ``j``.
     """
-    months = lines.select("custKey", "j").distinct()
+    check_semantics(semantics)
+    clock = "j" if semantics == "corrected" else "lifetime_seq"
+    keys = ["custKey", "j"] if clock == "j" else ["custKey", "j", "lifetime_seq"]
+    months = lines.select(*keys).distinct()
     per = months.groupBy("custKey").agg(
-        F.min("j").cast("int").alias("firstdate"),
-        F.max("j").cast("int").alias("lastdate"),
+        F.min(clock).cast("int").alias("firstdate"),
+        F.max(clock).cast("int").alias("lastdate"),
         F.count(F.lit(1)).alias("npurchases"),
     )
     out = per.crossJoin(F.broadcast(_today(months))).select(

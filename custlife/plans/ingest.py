@@ -97,13 +97,34 @@ def dated_transactions(tx: DataFrame) -> DataFrame:
     return calendar_columns(parse_date_key(tx))
 
 
-def publish_dated_transactions(tx: DataFrame, path: str) -> None:
+ROWS_PER_FILE = 5_000_000
+
+
+def publish_dated_transactions(tx: DataFrame, path: str, rows_per_file: int = ROWS_PER_FILE) -> None:
     """Writes the dated lines partitioned by ``ymo``, replacing any earlier table.
 
     Lines without a valid date are kept, in the NULL ``ymo`` partition.
     Readers filtering on ``ymo`` then scan only the matching partitions.
+
+    File sizes: a month's lines are spread over ``ceil(rows / rows_per_file)``
+    salt buckets (from a per-month count, a small aggregate broadcast back),
+    and the write is partitioned by month and bucket, so each month gets a
+    few full-sized files rather than one small file per input task, and no
+    month is funnelled through a single task.
     """
-    dated_transactions(tx).write.mode("overwrite").partitionBy("ymo").parquet(path)
+    dated = dated_transactions(tx)
+    sizes = dated.groupBy("ymo").agg(F.count(F.lit(1)).alias("__rows"))
+    sizes = sizes.select("ymo", F.greatest(F.ceil(F.col("__rows") / rows_per_file), F.lit(1)).alias("__files"))
+    content = [F.col(c) for c in TRANSACTION_COLUMNS]
+    salted = dated.join(F.broadcast(sizes), dated["ymo"].eqNullSafe(sizes["ymo"])).drop(sizes["ymo"])
+    salted = salted.withColumn("__salt", F.pmod(F.xxhash64(*content), F.col("__files")))
+    (
+        salted.repartition("ymo", "__salt")
+        .drop("__files", "__salt")
+        .write.mode("overwrite")
+        .partitionBy("ymo")
+        .parquet(path)
+    )
 
 
 # DuckDB SQL of the same results, over a view ``tns_feed_lines``.

@@ -33,50 +33,62 @@ def _seq(spark, data_dir, grain="month_week"):
 
 
 def customer_count(spark, data_dir):
+    """Distinct customers (a NULL customer counts once) and the count with thousands separators."""
     return explore.customer_count(_tx(spark, data_dir))
 
 
 def top_skus(spark, data_dir):
+    """Units sold per SKU, one row per SKU and description, most sold first."""
     return explore.top_skus(_tx(spark, data_dir))
 
 
 def top_products_by_count(spark, data_dir):
+    """Units sold per product line, most first."""
     return explore.top_products_by_count(_tx(spark, data_dir))
 
 
 def top_products_by_revenue(spark, data_dir):
+    """Exact decimal gross per product line, refunds netted, highest first."""
     return explore.top_products_by_revenue(_tx(spark, data_dir))
 
 
 def customers_by_order_type(spark, data_dir):
+    """Distinct customers per order type, most first."""
     return explore.customers_by_order_type(_tx(spark, data_dir))
 
 
 def lines_by_order_type(spark, data_dir):
+    """Sales lines per order type."""
     return explore.lines_by_order_type(_tx(spark, data_dir))
 
 
 def date_range(spark, data_dir):
+    """First and last valid sale date."""
     return explore.date_range(_tx(spark, data_dir))
 
 
 def missing_summary(spark, data_dir):
+    """Missing and present values per transaction column."""
     return explore.missing_summary(_tx(spark, data_dir))
 
 
 def gross_summary(spark, data_dir):
+    """Minimum, interpolated quartiles, mean, maximum and missing count of line gross."""
     return quantiles.numeric_summary(_tx(spark, data_dir), "gross")
 
 
 def approx_customer_count(spark, data_dir):
+    """HyperLogLog++ estimate of distinct customers."""
     return explore.approx_customer_count(_tx(spark, data_dir))
 
 
 def approx_customers_by_order_type(spark, data_dir):
+    """Estimated distinct customers per order type; small counts exact."""
     return explore.approx_customers_by_order_type(_tx(spark, data_dir))
 
 
 def approx_gross_quantiles(spark, data_dir):
+    """One-pass approximate percentiles of line gross."""
     return explore.approx_gross_quantiles(_tx(spark, data_dir))
 
 
@@ -84,10 +96,12 @@ def approx_gross_quantiles(spark, data_dir):
 
 
 def parse_date_key(spark, data_dir):
+    """Every line with its sale date parsed from the day key."""
     return panel.parse_date_key(_tx(spark, data_dir))
 
 
 def dated_transactions(spark, data_dir):
+    """Publishes the dated lines as a month-partitioned table and returns it."""
     path = table_dir(spark, "dated_transactions")
     ingest.publish_dated_transactions(_tx(spark, data_dir), path)
     cols = [*TRANSACTION_COLUMNS, "date", "year", "month", "week", "ymo"]
@@ -95,54 +109,65 @@ def dated_transactions(spark, data_dir):
 
 
 def panel_monthly(spark, data_dir):
+    """One row per customer and month: gross and line count."""
     return panel.resample_monthly(_tx(spark, data_dir))
 
 
 def panel_month_week(spark, data_dir):
+    """One row per customer, month and week: gross and line count."""
     return panel.resample_month_week(_tx(spark, data_dir))
 
 
 def period_index(spark, data_dir):
+    """The observed months numbered in time order."""
     return panel.period_index(panel.dated_lines(_tx(spark, data_dir)))
 
 
 def purchase_sequence(spark, data_dir):
+    """Panel rows numbered within each customer's history."""
     return _seq(spark, data_dir).select("custKey", "ymo", "week", "gross", "num_sku", "purchase_seq")
 
 
 def customer_tenure(spark, data_dir):
+    """Panel rows on the global month index and the customer's own month clock."""
     return _seq(spark, data_dir).select("custKey", "ymo", "week", "j", "customer_entry", "lifetime_seq")
 
 
 def sequenced_panel(spark, data_dir):
+    """The sequenced month-week panel used by the lifetime and churn jobs."""
     return _seq(spark, data_dir).select(
         "custKey", "ymo", "week", "gross", "num_sku", "j", "purchase_seq", "customer_entry", "lifetime_seq"
     )
 
 
 def sequenced_panel_monthly(spark, data_dir):
+    """The sequenced customer-by-month panel."""
     return _seq(spark, data_dir, "month").select(
         "custKey", "ymo", "gross", "num_sku", "j", "purchase_seq", "customer_entry", "lifetime_seq"
     )
 
 
 def sequenced_lines(spark, data_dir):
+    """Raw lines sequenced per customer without resampling."""
     return panel.sequenced_lines(_tx(spark, data_dir)).select(
         "custKey", "SKU", "gross", "date", "ymo", "j", "purchase_seq", "customer_entry", "lifetime_seq"
     )
 
 
 def filter_since(spark, data_dir, start="2017-02-02"):
+    """The sequenced panel from a start date on, sequences kept from the full history."""
     return panel.filter_since(_seq(spark, data_dir), start).select(
         "custKey", "ymo", "week", "gross", "num_sku", "j", "purchase_seq", "lifetime_seq"
     )
 
 
 def recency_lag(spark, data_dir):
+    """Months since the customer's previous active month, per panel row."""
     return panel.recency_lag(_seq(spark, data_dir)).select("custKey", "ymo", "week", "j", "timelag")
 
 
 def interpurchase_gaps(spark, data_dir):
+    """Gaps in weeks between a customer's consecutive active weeks, on a running clock."""
     return panel.interpurchase_gaps(_seq(spark, data_dir)).select("custKey", "ymo", "week", "clock", "lweek", "diff")
 
 
@@ -150,18 +175,22 @@ def interpurchase_gaps(spark, data_dir):
 
 
 def average_cart(spark, data_dir):
+    """Mean panel-row gross: the cart size of the baseline value."""
     return value.average_cart(panel.resample_month_week(_tx(spark, data_dir)))
 
 
 def average_periods(spark, data_dir):
+    """Mean number of active periods per customer."""
     return value.average_periods(panel.resample_month_week(_tx(spark, data_dir)))
 
 
 def arithmetic_clv(spark, data_dir):
+    """Baseline value: average cart x purchases per period x average periods."""
     return value.arithmetic_clv(panel.resample_month_week(_tx(spark, data_dir)))
 
 
 def arithmetic_clv_monthly(spark, data_dir):
+    """The baseline value on the customer-by-month panel."""
     return value.arithmetic_clv(panel.resample_monthly(_tx(spark, data_dir)))
 
 
@@ -169,54 +198,66 @@ def arithmetic_clv_monthly(spark, data_dir):
 
 
 def customer_lifetimes(spark, data_dir):
+    """Per customer: lifetime, frequency, spend, recency and the pseudo-churn flag."""
     return lifetimes.customer_lifetimes(_seq(spark, data_dir), "corrected")
 
 
 def customer_lifetimes_as_written(spark, data_dir):
+    """Lifetimes with the literal formulas (relative last month against an absolute today)."""
     return lifetimes.customer_lifetimes(_seq(spark, data_dir), "as_written")
 
 
 def customer_lifetimes_monthly(spark, data_dir):
+    """Lifetimes on the customer-by-month panel."""
     return lifetimes.customer_lifetimes(_seq(spark, data_dir, "month"), "corrected")
 
 
 def customer_lifetimes_from_lines(spark, data_dir):
+    """Lifetimes from raw lines, counting active months as purchases."""
     lines = panel.dated_lines(_tx(spark, data_dir))
     lines = lines.join(F.broadcast(panel.period_index(lines)), "ymo")
     return lifetimes.customer_lifetimes_from_lines(lines)
 
 
 def interpurchase_stats(spark, data_dir):
+    """Lifetime on a running week clock plus mean and spread of interpurchase gaps."""
     return lifetimes.interpurchase_stats(_seq(spark, data_dir), "corrected")
 
 
 def interpurchase_stats_as_written(spark, data_dir):
+    """Interpurchase statistics on the week-of-year clock that wraps each January."""
     return lifetimes.interpurchase_stats(_seq(spark, data_dir), "as_written")
 
 
 def interpurchase_bands(spark, data_dir):
+    """Expected interpurchase period with a 95% band per purchase count."""
     return lifetimes.interpurchase_bands(lifetimes.interpurchase_stats(_seq(spark, data_dir), "corrected"))
 
 
 def interpurchase_bands_as_written(spark, data_dir):
+    """The bands from week-of-year gaps."""
     return lifetimes.interpurchase_bands(lifetimes.interpurchase_stats(_seq(spark, data_dir), "as_written"))
 
 
 def label_churn(spark, data_dir):
+    """The labelled panel: churn on a churned customer's last active month, with recency."""
     out = lifetimes.label_churn(_seq(spark, data_dir), "corrected")
     return out.select("custKey", "ymo", "week", "j", "lifetime_seq", "gross", "timelag", "churned")
 
 
 def label_churn_as_written(spark, data_dir):
+    """Labels joined as the literal formulas do (absolute month against relative month)."""
     out = lifetimes.label_churn(_seq(spark, data_dir), "as_written")
     return out.select("custKey", "ymo", "week", "j", "lifetime_seq", "gross", "timelag", "churned")
 
 
 def lifetime_value_counts(spark, data_dir):
+    """Customers per value of recency and of lifetime."""
     return lifetimes.lifetime_value_counts(lifetimes.customer_lifetimes(_seq(spark, data_dir), "corrected"))
 
 
 def remaining_life(spark, data_dir):
+    """Remaining lifetime per customer from the mean lifetime."""
     lt = lifetimes.customer_lifetimes(_seq(spark, data_dir), "corrected")
     return lifetimes.remaining_life(lt).select("custKey", "lifetime", "est_lifetime", "remain_life")
 
@@ -225,30 +266,36 @@ def remaining_life(spark, data_dir):
 
 
 def sample_customers(spark, data_dir, n=30000, seed=SEED):
+    """A reproducible uniform sample of distinct customers."""
     return sampling.sample_customers(_tx(spark, data_dir), n, seed)
 
 
 def restrict_to_customers(spark, data_dir, list_name="retention_q1"):
+    """The whole history of the customers on one analyst list."""
     lists = read_table(spark, data_dir, "cust_lists")
     chosen = lists.filter(F.col("list_name") == list_name).select("custKey")
     return sampling.restrict_to_customers(_tx(spark, data_dir), chosen)
 
 
 def sampled_customer_history(spark, data_dir, n=30000, seed=SEED):
+    """The complete history of a uniform sample of customers."""
     return sampling.sampled_customer_history(_tx(spark, data_dir), n, seed)
 
 
 def sample_rows(spark, data_dir, n=1000, seed=SEED):
+    """An exact-size reproducible sample of lines without replacement."""
     return sampling.sample_rows(_tx(spark, data_dir), n, seed)
 
 
 def train_test_split(spark, data_dir, seed=SEED):
+    """The exact 70/30 split of the month-week panel by seeded md5 tag."""
     return sampling.train_test_split(panel.resample_month_week(_tx(spark, data_dir)), 0.70, seed).select(
         "custKey", "ymo", "week", "is_train"
     )
 
 
 def first_customers(spark, data_dir, n=1000):
+    """The first customers of the customer summary in key order."""
     lt = lifetimes.customer_lifetimes(_seq(spark, data_dir), "corrected")
     return sampling.first_customers(lt.select("custKey", "npurchases", "mupurchase", "histvalue"), n)
 
@@ -261,10 +308,12 @@ def _value_inputs(spark, data_dir):
 
 
 def discounted_value(spark, data_dir):
+    """The discounted value of each value scenario."""
     return value.discounted_value(_value_inputs(spark, data_dir)).select("scenario_id", "value")
 
 
 def discounted_value_as_written(spark, data_dir):
+    """The discounted value with the countdown loop for a zero or negative life."""
     return value.discounted_value(_value_inputs(spark, data_dir), semantics="as_written").select("scenario_id", "value")
 
 
@@ -276,14 +325,17 @@ def _projection(spark, data_dir, grain="month_week", semantics="corrected"):
 
 
 def fit_churn_model(spark, data_dir):
+    """The fitted churn model's coefficients."""
     return churn.coefficient_table(spark, _projection(spark, data_dir).model)
 
 
 def churn_model_summary(spark, data_dir):
+    """Coefficients with standard errors, z and p values, deviances and AIC."""
     return churn.churn_model_summary(spark, _projection(spark, data_dir).model)
 
 
 def predict_churn_test(spark, data_dir):
+    """Churn scores and classes for the held-out panel rows."""
     p = _projection(spark, data_dir)
     return p.test_scores.select(
         "custKey",
@@ -299,20 +351,24 @@ def predict_churn_test(spark, data_dir):
 
 
 def score_panel(spark, data_dir):
+    """Churn scores for every panel row and the rescaled probability of staying."""
     p = _projection(spark, data_dir)
     return p.scored.select("custKey", "ymo", "week", "j", "churned", "yhat", "churn_pred", "alive_pr", "alive_pr_rescale")
 
 
 def final_scores(spark, data_dir):
+    """Each customer's latest scored panel row."""
     return _projection(spark, data_dir).finals
 
 
 def final_scores_as_written(spark, data_dir):
+    """Each customer's 'final' row by highest week of year."""
     p = _projection(spark, data_dir)
     return churn.final_scores(p.scored, "as_written")
 
 
 def attach_final_scores(spark, data_dir):
+    """Each customer's lifetime row with its final scored row."""
     p = _projection(spark, data_dir)
     return p.attached.select(
         "custKey",
@@ -332,31 +388,38 @@ _SCORE_COLUMNS = ("custKey", "mupurchase", "lifetime", "est_lifetime", "remain_l
 
 
 def score_clv(spark, data_dir):
+    """Projected future value for every customer."""
     return _projection(spark, data_dir).clv.select(*_SCORE_COLUMNS)
 
 
 def score_clv_sample(spark, data_dir, n=1000, seed=SEED):
+    """Projected values of a uniform sample of customers, each with its own key."""
     scored = _projection(spark, data_dir).clv.select(*_SCORE_COLUMNS)
     return value.score_clv_sample(scored, n, seed)
 
 
 def clv_projection(spark, data_dir):
+    """The whole predictive value job: one value per customer."""
     return projection.clv_table(_projection(spark, data_dir))
 
 
 def clv_projection_as_written(spark, data_dir):
+    """The predictive value job with the literal formulas."""
     return projection.clv_table(_projection(spark, data_dir, semantics="as_written"))
 
 
 def clv_projection_monthly(spark, data_dir):
+    """The predictive value job on the customer-by-month panel."""
     return projection.clv_table(_projection(spark, data_dir, grain="month"))
 
 
 def clv_summary(spark, data_dir):
+    """Minimum, quartiles, mean, maximum and missing count of the projected values."""
     return quantiles.numeric_summary(projection.clv_table(_projection(spark, data_dir)), "clv_hat")
 
 
 def score_histograms(spark, data_dir):
+    """Bin counts of recency, churn scores, survival scores and projected values."""
     p = _projection(spark, data_dir)
     return distributions.histograms(
         [
@@ -372,6 +435,7 @@ def score_histograms(spark, data_dir):
 
 
 def line_churn_model(spark, data_dir):
+    """The line-grain churn job: scored held-out lines."""
     return line_churn.line_churn_model(_tx(spark, data_dir))
 
 
@@ -388,14 +452,17 @@ def _ingested(spark, data_dir):
 
 
 def ingest_transaction_feed(spark, data_dir):
+    """Runs the feed ingest and returns the typed transactions table."""
     return spark.read.parquet(_ingested(spark, data_dir)["transactions"])
 
 
 def quarantine_feed_lines(spark, data_dir):
+    """Runs the feed ingest and returns the rejected lines with their reason."""
     return spark.read.parquet(_ingested(spark, data_dir)["quarantine"])
 
 
 def feed_delivery_audit(spark, data_dir):
+    """Runs the feed ingest and returns the per-file delivery audit."""
     return spark.read.parquet(_ingested(spark, data_dir)["audit"])
 
 
