@@ -28,22 +28,28 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def exact_quantiles(df: DataFrame, column: str, probs: Sequence[float], buckets: int = 256) -> DataFrame:
-    """One row per ``p`` in ``probs``: ``p`` and the interpolated quantile ``q``.
+def _order_statistics(df: DataFrame, column: str, probs: Sequence[float], buckets: int, extra: Sequence = ()):
+    """The interpolated quantiles of ``column`` at ``probs``, plus ``extra`` aggregates.
 
-    NULL values are ignored; ``q`` is NULL when there is no value.
+    Returns ``(n, {p: q}, extra_row)``; ``extra`` aggregates, over the
+    column named ``x`` (``column`` cast to double), are computed in the same
+    pass as the sketch.
     """
-    spark = df.sparkSession
-    x = df.select(F.col(column).cast("double").alias("x")).filter(F.col("x").isNotNull())
-    vc = x.groupBy("x").agg(F.count(F.lit(1)).alias("c"))
+    x = df.select(F.col(column).cast("double").alias("x"))
+    present = x.filter(F.col("x").isNotNull())
     cut_probs = [i / buckets for i in range(1, buckets)]
-    stats = x.agg(F.count(F.lit(1)).alias("n"), F.percentile_approx("x", cut_probs, 10000).alias("cuts")).first()
-    n = stats["n"]
+    stats = x.agg(
+        F.count("x").alias("__n"),
+        F.percentile_approx("x", cut_probs, 10000).alias("__cuts"),
+        *extra,
+    ).first()
+    n = stats["__n"]
     probs = [float(p) for p in probs]
     if n == 0:
-        return spark.createDataFrame([(p, None) for p in probs], "p double, q double")
+        return n, {p: None for p in probs}, stats
 
-    cuts = sorted(set(float(c) for c in stats["cuts"] or []))
+    vc = present.groupBy("x").agg(F.count(F.lit(1)).alias("c"))
+    cuts = sorted(set(float(c) for c in stats["__cuts"] or []))
     splits = [-math.inf, *cuts, math.inf]
     vb = Bucketizer(splits=splits, inputCol="x", outputCol="b").transform(vc)
     vb = vb.withColumn("b", F.col("b").cast("int"))
@@ -51,9 +57,12 @@ def exact_quantiles(df: DataFrame, column: str, probs: Sequence[float], buckets:
     totals = vb.groupBy("b").agg(F.sum("c").alias("bc"))
     totals = totals.withColumn("start", F.sum("bc").over(Window.orderBy("b")) - F.col("bc"))
 
+    spark = df.sparkSession
     ranks = sorted({r for p in probs for r in (math.floor((n - 1) * p), min(math.floor((n - 1) * p) + 1, n - 1))})
     wanted = spark.createDataFrame([(r,) for r in ranks], "r long")
-    where = wanted.crossJoin(F.broadcast(totals)).filter((F.col("r") >= F.col("start")) & (F.col("r") < F.col("start") + F.col("bc")))
+    where = wanted.crossJoin(F.broadcast(totals)).filter(
+        (F.col("r") >= F.col("start")) & (F.col("r") < F.col("start") + F.col("bc"))
+    )
     where = where.select("r", "b", "start")
 
     inside = vb.join(F.broadcast(where.select("b").distinct()), "b", "left_semi")
@@ -64,24 +73,39 @@ def exact_quantiles(df: DataFrame, column: str, probs: Sequence[float], buckets:
     )
     values = {row["r"]: row["x"] for row in at.select("r", "x").collect()}
 
-    rows = []
+    out = {}
     for p in probs:
         h = (n - 1) * p
         lo = math.floor(h)
         hi = min(lo + 1, n - 1)
-        rows.append((p, values[lo] + (h - lo) * (values[hi] - values[lo])))
-    return spark.createDataFrame(rows, "p double, q double")
+        out[p] = values[lo] + (h - lo) * (values[hi] - values[lo])
+    return n, out, stats
 
 
-def numeric_summary(df: DataFrame, column: str) -> DataFrame:
-    """Minimum, quartiles (interpolated), mean, maximum and missing count of a column."""
-    base = df.agg(
-        F.min(F.col(column).cast("double")).alias("min_value"),
-        F.avg(F.col(column).cast("double")).alias("mean_value"),
-        F.max(F.col(column).cast("double")).alias("max_value"),
-        F.count_if(F.col(column).isNull()).alias("n_missing"),
+def exact_quantiles(df: DataFrame, column: str, probs: Sequence[float], buckets: int = 256) -> DataFrame:
+    """One row per ``p`` in ``probs``: ``p`` and the interpolated quantile ``q``.
+
+    NULL values are ignored; ``q`` is NULL when there is no value.
+    """
+    _, q, _ = _order_statistics(df, column, probs, buckets)
+    return df.sparkSession.createDataFrame([(p, v) for p, v in q.items()], "p double, q double")
+
+
+def numeric_summary(df: DataFrame, column: str, buckets: int = 256) -> DataFrame:
+    """Minimum, quartiles (interpolated), mean, maximum and missing count of a column.
+
+    The moments share the pass that builds the quantile sketch.
+    """
+    x = F.col("x")
+    extra = [
+        F.min(x).alias("min_value"),
+        F.avg(x).alias("mean_value"),
+        F.max(x).alias("max_value"),
+        F.count_if(x.isNull()).alias("n_missing"),
+    ]
+    _, q, s = _order_statistics(df, column, [0.25, 0.5, 0.75], buckets, extra)
+    row = (s["min_value"], q[0.25], q[0.5], s["mean_value"], q[0.75], s["max_value"], int(s["n_missing"]))
+    schema = (
+        "min_value double, q1 double, median double, mean_value double, q3 double, max_value double, n_missing bigint"
     )
-    q = exact_quantiles(df, column, [0.25, 0.5, 0.75])
-    wide = q.groupBy().pivot("p", [0.25, 0.5, 0.75]).agg(F.first("q"))
-    wide = wide.toDF("q1", "median", "q3")
-    return base.crossJoin(wide).select("min_value", "q1", "median", "mean_value", "q3", "max_value", "n_missing")
+    return df.sparkSession.createDataFrame([row], schema)
