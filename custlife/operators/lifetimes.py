@@ -106,7 +106,10 @@ def customer_lifetimes_from_lines(lines: DataFrame, horizon: int = HORIZON, sema
         F.max(clock).cast("int").alias("lastdate"),
         F.count(F.lit(1)).alias("npurchases"),
     )
-    out = per.crossJoin(F.broadcast(_today(months))).select(
+    # The largest month index overall is the largest per-customer last month
+    # on the month clock; in the as-written reading it is the largest j.
+    today = per.agg(F.max("lastdate").alias("__today")) if clock == "j" else _today(months)
+    out = per.crossJoin(F.broadcast(today)).select(
         "custKey",
         "firstdate",
         "lastdate",
@@ -126,6 +129,8 @@ def interpurchase_stats(panel: DataFrame, semantics: str = "corrected", sd_defau
     ``as_written`` uses the week of year, which wraps every January.
     """
     g = interpurchase_gaps(panel, semantics)
+    last = "last_clock" if semantics == "corrected" else "last_week"
+    carried = [F.max(last).alias("__today")] if last in g.columns else []
     per = g.groupBy("custKey").agg(
         F.min("clock").cast("int").alias("firstdate"),
         F.max("clock").cast("int").alias("lastdate"),
@@ -133,8 +138,11 @@ def interpurchase_stats(panel: DataFrame, semantics: str = "corrected", sd_defau
         *_money_aggs(),
         F.coalesce(F.avg("diff").cast("int"), F.lit(0)).alias("muperiod"),
         F.coalesce(F.stddev_samp("diff"), F.lit(float(sd_default))).alias("sdperiod"),
+        *carried,
     )
-    return per.crossJoin(F.broadcast(_today(g, "clock"))).select(
+    if not carried:
+        per = per.crossJoin(F.broadcast(_today(g, "clock")))
+    return per.select(
         "custKey",
         "firstdate",
         "lastdate",

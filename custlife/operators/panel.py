@@ -102,25 +102,42 @@ def period_index(panel: DataFrame) -> DataFrame:
 
 
 def month_table(panel: DataFrame) -> DataFrame:
-    """The month index plus two data-set constants on every row.
+    """The month index plus data-set constants on every row.
 
     ``n_months`` is the number of observed months (the largest ``j``, the
     "today" of the recency measures) and ``first_year`` the year of the
-    first observed month (the origin of the running week clock).  Carrying
+    first observed month (the origin of the running week clock).  At the
+    month-week grain the table also carries ``last_clock`` and ``last_week``,
+    the largest running week clock and week of year of the panel.  Carrying
     them on the broadcast month table puts them on every panel row without
-    another pass over the data.
+    another pass over the data.  The table is built from the distinct
+    (month, week) pairs: at most 65 rows per year.
     """
     whole = Window.partitionBy(F.lit(1))
-    return period_index(panel).select(
-        "ymo",
-        "j",
-        F.max("j").over(whole).cast("int").alias("n_months"),
-        F.year(F.min("ymo").over(whole)).alias("first_year"),
+    with_week = "week" in panel.columns
+    cells = panel.select("ymo", *(["week"] if with_week else [])).filter(F.col("ymo").isNotNull()).distinct()
+    first_year = F.year(F.min("ymo").over(whole))
+    cells = cells.withColumn("first_year", first_year)
+    if with_week:
+        clock = (F.year("ymo") - F.col("first_year")) * 53 + F.col("week")
+        cells = cells.withColumn("last_clock", F.max(clock).over(whole).cast("int"))
+        cells = cells.withColumn("last_week", F.max("week").over(whole).cast("int"))
+        months = cells.groupBy("ymo").agg(
+            F.first("first_year").alias("first_year"),
+            F.first("last_clock").alias("last_clock"),
+            F.first("last_week").alias("last_week"),
+        )
+    else:
+        months = cells
+    months = months.withColumn("j", F.row_number().over(Window.orderBy("ymo")).cast("int"))
+    extra = ["last_clock", "last_week"] if with_week else []
+    return months.select(
+        "ymo", "j", F.max("j").over(whole).cast("int").alias("n_months"), "first_year", *extra
     )
 
 
 def with_period_index(panel: DataFrame, months: DataFrame | None = None) -> DataFrame:
-    """Adds ``j``, ``n_months`` and ``first_year`` by a broadcast join with the month table."""
+    """Adds ``j`` and the data-set constants by a broadcast join with the month table."""
     months = month_table(panel) if months is None else months
     return panel.join(F.broadcast(months), "ymo", "left")
 
