@@ -8,8 +8,6 @@ as read back.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -466,4 +464,8 @@ def feed_delivery_audit(spark, data_dir):
     return spark.read.parquet(_ingested(spark, data_dir)["audit"])
 
 
-__all__ = [n for n in dir() if not n.startswith("_") and n not in ("annotations", "os")]
+# The named queries: every public function defined in this module.
+__all__ = [
+    n for n, v in list(globals().items())
+    if callable(v) and getattr(v, "__module__", None) == __name__ and not n.startswith("_")
+]
