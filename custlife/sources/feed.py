@@ -22,6 +22,8 @@ file is a one-row-per-file table joined to its lines.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -70,22 +72,23 @@ def first_delivery_lines(feed: DataFrame) -> DataFrame:
     return feed.join(first, ["feed_file", "arrived_at"], "left_semi")
 
 
-def split_header_and_data(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+def split_header_and_data(lines: DataFrame, sep: str = "\t") -> tuple[DataFrame, DataFrame]:
     """The header of each file (trimmed field names) and its non-blank data lines.
 
     ``lines`` has ``feed_file``, ``line_no`` and ``line`` for one delivery per
     file.  Data lines get ``text`` (the line without a trailing carriage
-    return) and ``fields``.
+    return) and ``fields``, split on the literal separator ``sep``.
     """
+    pattern = re.escape(sep)
     headers = lines.filter(F.col("line_no") == 1).select(
         "feed_file",
-        F.transform(F.split(_strip_cr(F.col("line")), "\t", -1), lambda x: F.trim(x)).alias("header"),
+        F.transform(F.split(_strip_cr(F.col("line")), pattern, -1), lambda x: F.trim(x)).alias("header"),
     )
     data = (
         lines.filter(F.col("line_no") > 1)
         .withColumn("text", _strip_cr(F.col("line")))
         .filter(F.trim(F.col("text")) != "")
-        .withColumn("fields", F.split(F.col("text"), "\t", -1))
+        .withColumn("fields", F.split(F.col("text"), pattern, -1))
     )
     return headers, data
 
@@ -133,7 +136,7 @@ def _typed(name: str, raw: Column) -> Column:
     return F.when(shape, raw.try_cast(t)).cast(t)
 
 
-def parse_lines(lines: DataFrame, keep: tuple[str, ...] = ("feed_file", "line_no")) -> DataFrame:
+def parse_lines(lines: DataFrame, keep: tuple[str, ...] = ("feed_file", "line_no"), sep: str = "\t") -> DataFrame:
     """Parses the data lines of one delivery per file.
 
     Output: ``keep`` columns, the seven typed fields, ``line`` (the stored
@@ -144,7 +147,7 @@ def parse_lines(lines: DataFrame, keep: tuple[str, ...] = ("feed_file", "line_no
     Raw fields, typed fields and the verdict are separate projections, so
     each field is extracted and cast once per line.
     """
-    headers, data = split_header_and_data(lines)
+    headers, data = split_header_and_data(lines, sep)
     j = data.join(headers, "feed_file")
     known = F.array(*[F.lit(c) for c in TRANSACTION_COLUMNS])
     j = j.select(

@@ -44,24 +44,25 @@ def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
     return numbered.select("feed_file", line_no.cast("long").alias("line_no"), "line")
 
 
-def read_transactions(spark: SparkSession, path: str) -> DataFrame:
+def read_transactions(spark: SparkSession, path: str, sep: str = "\t") -> DataFrame:
     """Every non-blank data line of the files under ``path`` as a typed sales line.
 
-    Fields are mapped by header name; extra fields are ignored and missing
-    ones are NULL; a value that does not parse as its type is NULL.
-    Repeated lines are all kept.
+    Fields are separated by ``sep`` (a tab by default) and mapped by header
+    name; extra fields are ignored and missing ones are NULL; a value that
+    does not parse as its type is NULL.  Repeated lines are all kept.
     """
     lines = read_text_lines(spark, path).withColumn("line_no", F.coalesce("line_no", F.lit(2)))
-    return parse_lines(lines).select(*TRANSACTION_COLUMNS)
+    return parse_lines(lines, sep=sep).select(*TRANSACTION_COLUMNS)
 
 
-def preview_transactions(spark: SparkSession, path: str, n: int = 10) -> DataFrame:
+def preview_transactions(spark: SparkSession, path: str, n: int = 10, sep: str = "\t") -> DataFrame:
     """The first ``n`` non-blank data lines of each file, parsed permissively.
 
-    Output: ``feed_file``, ``line_no`` and the seven typed fields.
+    Output: ``feed_file``, ``line_no`` and the seven typed fields.  Trying
+    ``sep=","`` and ``sep="\\t"`` shows which separator a file uses.
     """
     lines = read_text_lines(spark, path).filter(F.col("line_no").isNotNull())
-    parsed = parse_lines(lines)
+    parsed = parse_lines(lines, sep=sep)
     rank = F.row_number().over(Window.partitionBy("feed_file").orderBy("line_no"))
     out = parsed.withColumn("__k", rank).filter(F.col("__k") <= n)
     return out.select("feed_file", "line_no", *TRANSACTION_COLUMNS)

@@ -105,3 +105,15 @@ def test_stream_matches_batch_across_restart_and_redelivery(spark, scratch_dir):
                        (21, "2017-03-01"): (30.0, 1)}
     flags = {r.custKey: (r.firstdate, r.lastdate, r.npurchases, r.churned) for r in spark.read.parquet(tables.churn_flags).collect()}
     assert flags == {11: (1, 1, 1, 0), 12: (1, 1, 1, 0), None: (1, 1, 1, 0), 21: (1, 1, 1, 0)}
+
+
+def test_comma_separated_files(spark, scratch_dir):
+    folder = os.path.join(scratch_dir, "csv_files")
+    os.makedirs(folder, exist_ok=True)
+    # made-up comma-separated file
+    with open(os.path.join(folder, "one.csv"), "w") as fh:
+        fh.write("custKey,dtKey,SKU,productDesc,orderType,tnsCount,gross\n5,20170101,9,Hat,web,1,2.50\n")
+    rows = read_transactions(spark, folder, sep=",").collect()
+    assert len(rows) == 1 and rows[0].custKey == 5 and float(rows[0].gross) == 2.5
+    tab = read_transactions(spark, folder).collect()
+    assert len(tab) == 1 and tab[0].custKey is None
