@@ -8,6 +8,7 @@ as read back.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -419,15 +420,20 @@ def clv_summary(spark, data_dir):
 def score_histograms(spark, data_dir):
     """Bin counts of recency, churn scores, survival scores and projected values."""
     p = _projection(spark, data_dir)
+    # Each histogram reads its input twice (range, then bins) and three
+    # inputs serve several histograms, so keep the derived tables.
+    scored = p.scored.select("yhat", "alive_pr", "alive_pr_rescale").persist(StorageLevel.MEMORY_AND_DISK)
+    finals = p.finals.select("alive_pr_rescale").persist(StorageLevel.MEMORY_AND_DISK)
+    clv = p.clv.select("clv_hat").persist(StorageLevel.MEMORY_AND_DISK)
     return distributions.histograms(
         [
             ("timelag", p.labelled, "timelag"),
             ("yhat_test", p.test_scores, "yhat"),
-            ("yhat", p.scored, "yhat"),
-            ("alive_pr", p.scored, "alive_pr"),
-            ("alive_pr_rescale", p.scored, "alive_pr_rescale"),
-            ("final_alive_pr_rescale", p.finals, "alive_pr_rescale"),
-            ("clv_hat", p.clv, "clv_hat"),
+            ("yhat", scored, "yhat"),
+            ("alive_pr", scored, "alive_pr"),
+            ("alive_pr_rescale", scored, "alive_pr_rescale"),
+            ("final_alive_pr_rescale", finals, "alive_pr_rescale"),
+            ("clv_hat", clv, "clv_hat"),
         ]
     )
 
