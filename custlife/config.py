@@ -12,7 +12,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
@@ -61,3 +61,15 @@ def run_dir(spark: SparkSession, job: str) -> str:
 def table_dir(spark: SparkSession, name: str) -> str:
     """The fixed location of a published table under the shared folder."""
     return os.path.join(shared_dir(spark), "custlife", "tables", name)
+
+
+def stored(df: DataFrame, job: str) -> DataFrame:
+    """``df`` written to a new folder under the shared folder, and read back.
+
+    Later steps start from the files: nothing upstream is computed twice, a
+    lost executor costs only its running tasks, and a later run never sees the
+    rows of this one.
+    """
+    path = run_dir(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -15,10 +15,10 @@ from __future__ import annotations
 
 import math
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from custlife.config import stored
 from custlife.functions.columns import null_safe_join, sample_tag_col
 from custlife.operators.panel import SEQ_PANEL_CTE
 from custlife.sources.tables import TRANSACTION_COLUMNS
@@ -97,12 +97,12 @@ def flag_smallest(
 
     Flags ``k`` rows, or ``ceil(fraction * N)`` of the ``N`` rows.  ``tag``
     is an md5 hex string or a 64-bit hash; ties are ordered by ``tiebreak``
-    columns (identical rows are interchangeable).  The tagged frame is
-    persisted, since it is read three times: to count, to locate the cut and
-    to flag; the row count sizes the buckets so that the boundary bucket,
+    columns (identical rows are interchangeable).  The tagged frame is written
+    to a run folder, since it is read three times: to count, to locate the cut
+    and to flag; the row count sizes the buckets so that the boundary bucket,
     the only one ranked, holds about ``ROWS_PER_BUCKET`` rows.
     """
-    t = _top_bits(df.withColumn("__tag", tag)).persist(StorageLevel.MEMORY_AND_DISK)
+    t = stored(_top_bits(df.withColumn("__tag", tag)), "tagged")
     n = t.count()
     if k is None:
         k = math.ceil(fraction * n)
@@ -168,7 +168,7 @@ def train_test_split(
 
     The tag of a row is the md5 of ``seed:custKey:ymo:week`` (dates as
     ``yyyy-MM-dd``, a NULL key omitted).  A customer can have rows on both
-    sides.  The tagged panel is persisted once and serves the count, the
+    sides.  The tagged panel is written once and serves the count, the
     cut and the flags.
     """
     return flag_smallest(panel, sample_tag_col(seed, *keys), fraction=ratio, flag="is_train")

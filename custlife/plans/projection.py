@@ -9,7 +9,7 @@ Stages:
 5. each customer's final scored row joined to its lifetime;
 6. remaining life and the discounted future value ``clv_hat``.
 
-The labelled panel is persisted before the fit, because the fit passes over
+The labelled panel is stored before the fit, because the fit passes over
 it once per iteration and scoring reads it again.  The fitted model is saved
 next to the run's other outputs and loaded back for scoring.
 """
@@ -47,7 +47,7 @@ class Projection:
     """The stages of one run of the projection job."""
 
     panel: DataFrame  # sequenced panel
-    labelled: DataFrame  # + churned, timelag, is_train (persisted)
+    labelled: DataFrame  # + churned, timelag, is_train (stored)
     lifetimes: DataFrame
     model: ChurnModel  # as fitted, with its training summary
     test_scores: DataFrame
@@ -74,7 +74,7 @@ def clv_projection(
     check_semantics(semantics)
     spark = tx.sparkSession
     panel = sequenced_panel(tx, grain)
-    # The split persists the labelled panel (with its tags) before the fit.
+    # The split stores the labelled panel (with its tags) before the fit.
     labelled = train_test_split(label_churn(panel, semantics, grain=grain), ratio, seed, ("custKey", *panel_keys(grain)))
 
     fitted = fit_churn_model(labelled.filter(F.col("is_train") == 1))

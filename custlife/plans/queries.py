@@ -8,11 +8,10 @@ as read back.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from custlife.config import run_dir, table_dir
+from custlife.config import run_dir, stored, table_dir
 from custlife.operators import churn, distributions, explore, lifetimes, panel, quantiles, sampling, value
 from custlife.plans import ingest, line_churn, projection
 from custlife.sources.tables import TRANSACTION_COLUMNS, read_table, transactions
@@ -422,16 +421,17 @@ def score_histograms(spark, data_dir):
     p = _projection(spark, data_dir)
     # Each histogram reads its input twice (range, then bins) and three
     # inputs serve several histograms, so keep the derived tables.
-    scored = p.scored.select("yhat", "alive_pr", "alive_pr_rescale").persist(StorageLevel.MEMORY_AND_DISK)
-    finals = p.finals.select("alive_pr_rescale").persist(StorageLevel.MEMORY_AND_DISK)
-    clv = p.clv.select("clv_hat").persist(StorageLevel.MEMORY_AND_DISK)
+    scored = stored(p.scored.select("yhat", "alive_pr", "alive_pr_rescale"), "scores")
+    finals = stored(p.finals.select("alive_pr", "alive_pr_rescale"), "scores")
+    clv = stored(p.clv.select("clv_hat"), "scores")
     return distributions.histograms(
         [
             ("timelag", p.labelled, "timelag"),
-            ("yhat_test", p.test_scores, "yhat"),
+            ("yhat_test", p.test_scores, "yhat", 30),
             ("yhat", scored, "yhat"),
             ("alive_pr", scored, "alive_pr"),
             ("alive_pr_rescale", scored, "alive_pr_rescale"),
+            ("final_alive_pr", finals, "alive_pr"),
             ("final_alive_pr_rescale", finals, "alive_pr_rescale"),
             ("clv_hat", clv, "clv_hat"),
         ]

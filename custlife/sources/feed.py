@@ -169,10 +169,3 @@ def parse_lines(lines: DataFrame, keep: tuple[str, ...] = ("feed_file", "line_no
         .otherwise(F.lit(None).cast("string"))
     )
     return j.select(*keep, *TRANSACTION_COLUMNS, "line", "n_fields", "n_header", "extra_fields", reason.alias("reason"))
-
-
-def header_info(lines: DataFrame) -> DataFrame:
-    """Per file: ``extra_fields`` = 1 when the header names a field beyond the seven."""
-    headers, _ = split_header_and_data(lines)
-    extra = F.size(F.array_except("header", F.array(*[F.lit(c) for c in TRANSACTION_COLUMNS]))) > 0
-    return headers.select("feed_file", extra.cast("int").alias("extra_fields"))

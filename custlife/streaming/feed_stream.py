@@ -1,11 +1,12 @@
 """Continuous ingestion of delivered feed files, exactly once per file.
 
 The stream reads landed feed lines (Parquet files, one or more per
-delivery; all lines of one delivery land together) and hands each
-micro-batch to :class:`FeedSink`, which
+delivery, in one micro-batch or several) and hands each micro-batch to
+:class:`FeedSink`, which
 
-1. keeps, per ``feed_file``, only its earliest delivery not already merged
-   by an earlier batch (the *ledger* of merged deliveries records them);
+1. keeps, per ``feed_file``, only the lines of its first delivery (the
+   *ledger* records which one that is) and holds lines back until the file's
+   header line has arrived;
 2. parses and validates the lines exactly like the batch ingest and
    appends valid lines to ``transactions`` and rejected ones to
    ``quarantine``;
@@ -61,6 +62,14 @@ class FeedTables:
     def quarantine(self) -> str:
         return self.path("quarantine")
 
+    @property
+    def headers(self) -> str:
+        return self.path("headers")
+
+    @property
+    def waiting(self) -> str:
+        return self.path("waiting")
+
     @property
     def panel_deltas(self) -> str:
         return self.path("panel_deltas")
@@ -128,20 +137,22 @@ class FeedSink:
         self.maintain = _closure(maintain)
 
     def accepted_lines(self, batch: DataFrame, batch_id: int) -> tuple[DataFrame, DataFrame]:
-        """The batch's deliveries with an ``accepted`` flag, and the accepted lines."""
-        spark = batch.sparkSession
+        """The batch's deliveries with an ``accepted`` flag, and the accepted lines.
+
+        A file's first delivery is accepted, however many batches its lines
+        take; later deliveries of the same file are refused.
+        """
         deliveries = batch.select("feed_file", "arrived_at").distinct()
-        first = Window.partitionBy("feed_file").orderBy("arrived_at")
-        deliveries = deliveries.withColumn("__k", F.row_number().over(first))
-        ledger = _read_or_none(spark, self.tables.ledger)
-        if ledger is not None:
-            merged = ledger.filter((F.col("batch_id") < batch_id) & (F.col("accepted") == 1)).select("feed_file")
-            deliveries = deliveries.join(merged.withColumn("__seen", F.lit(1)), "feed_file", "left")
+        ledger = _read_or_none(batch.sparkSession, self.tables.ledger)
+        if ledger is None:
+            known = deliveries.select("feed_file", F.lit(None).cast("timestamp").alias("__known")).limit(0)
         else:
-            deliveries = deliveries.withColumn("__seen", F.lit(None).cast("int"))
-        accepted = ((F.col("__k") == 1) & F.col("__seen").isNull()).cast("int")
-        deliveries = deliveries.select("feed_file", "arrived_at", accepted.alias("accepted"))
-        deliveries = deliveries.persist(StorageLevel.MEMORY_AND_DISK)
+            earlier = ledger.filter((F.col("batch_id") < batch_id) & (F.col("accepted") == 1))
+            known = earlier.groupBy("feed_file").agg(F.min("arrived_at").alias("__known"))
+        first = F.min("arrived_at").over(Window.partitionBy("feed_file"))
+        deliveries = deliveries.join(known, "feed_file", "left").withColumn("__known", F.coalesce("__known", first))
+        accepted = (F.col("arrived_at") == F.col("__known")).cast("int").alias("accepted")
+        deliveries = deliveries.select("feed_file", "arrived_at", accepted).persist(StorageLevel.MEMORY_AND_DISK)
         lines = batch.join(
             deliveries.filter(F.col("accepted") == 1).select("feed_file", "arrived_at"),
             ["feed_file", "arrived_at"],
@@ -149,13 +160,31 @@ class FeedSink:
         )
         return deliveries, lines
 
+    def lines_with_header(self, lines: DataFrame, batch_id: int) -> DataFrame:
+        """The lines that can be parsed, each file with its header line.
+
+        Headers are kept between batches.  Lines whose header has not arrived
+        wait in a table and join the next batch.
+        """
+        spark, t = lines.sparkSession, self.tables
+        waiting = _read_or_none(spark, t.waiting)
+        if waiting is not None:
+            lines = lines.unionByName(waiting.filter(F.col("batch_id") == batch_id - 1).select(lines.columns))
+        _write_batch(lines.filter(F.col("line_no") == 1), t.headers, batch_id)
+        headers = spark.read.parquet(t.headers).filter(F.col("batch_id") <= batch_id)
+        files = headers.select("feed_file").distinct()
+        _write_batch(lines.join(files, "feed_file", "left_anti").select(lines.columns), t.waiting, batch_id)
+        here = lines.select("feed_file").distinct()
+        earlier = headers.filter(F.col("batch_id") < batch_id).join(here, "feed_file", "left_semi")
+        return lines.join(files, "feed_file", "left_semi").select(lines.columns).unionByName(earlier.select(lines.columns))
+
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         t = self.tables
         batch = batch.select("feed_file", "line_no", "line", "arrived_at").persist(StorageLevel.MEMORY_AND_DISK)
         deliveries, lines = self.accepted_lines(batch, batch_id)
 
-        parsed = parse_lines(lines).persist(StorageLevel.MEMORY_AND_DISK)
+        parsed = parse_lines(self.lines_with_header(lines, batch_id)).persist(StorageLevel.MEMORY_AND_DISK)
         valid = parsed.filter(F.col("reason").isNull()).select("feed_file", "line_no", *TRANSACTION_COLUMNS)
         _write_batch(valid, t.transactions, batch_id)
         _write_batch(parsed.filter(F.col("reason").isNotNull()).select("feed_file", "line_no", "line", "reason"),

@@ -4,7 +4,9 @@ import tempfile
 import pytest
 from pyspark.sql import SparkSession
 
-DATA_ROOT = os.environ["TEST_DATA_DIR"]
+DATA_ROOT = os.environ.get("TEST_DATA_DIR")
+if not DATA_ROOT:
+    raise pytest.UsageError("set TEST_DATA_DIR to the folder that holds the sf0.001, sf0.01 and sf0.1 data folders")
 
 
 def data_dir(name: str) -> str:

@@ -117,3 +117,26 @@ def test_comma_separated_files(spark, scratch_dir):
     assert len(rows) == 1 and rows[0].custKey == 5 and float(rows[0].gross) == 2.5
     tab = read_transactions(spark, folder).collect()
     assert len(tab) == 1 and tab[0].custKey is None
+
+
+def test_stream_keeps_all_lines_of_a_delivery_that_lands_in_parts(spark, scratch_dir):
+    root = os.path.join(scratch_dir, "split_delivery")
+    landing = os.path.join(root, "landing")
+    header = "\t".join(["custKey", "dtKey", "SKU", "productDesc", "orderType", "tnsCount", "gross"])
+    # made-up delivery: a header and ten valid lines
+    lines = [("landing/s.tsv.gz", 1, header, T0)] + [
+        ("landing/s.tsv.gz", i, f"{i}\t20170105\t5\tHat\tweb\t1\t2.50", T0) for i in range(2, 12)
+    ]
+
+    def land_and_run(rows):
+        spark.createDataFrame(rows, FEED_SCHEMA).coalesce(1).write.mode("append").parquet(landing)
+        return run_feed_stream(spark, landing, os.path.join(root, "tables"), os.path.join(root, "ck"), 1)
+
+    tables = land_and_run(lines[6:])  # the header comes later: these lines wait
+    assert spark.read.parquet(tables.transactions).count() == 0
+    tables = land_and_run(lines[:3])
+    assert spark.read.parquet(tables.transactions).count() == 7
+    tables = land_and_run(lines[3:6])
+    land_and_run([(f, n, line, T1) for f, n, line, _ in lines])  # delivered again: adds nothing
+    assert sorted(r.custKey for r in spark.read.parquet(tables.transactions).collect()) == list(range(2, 12))
+    assert spark.read.parquet(tables.quarantine).count() == 0

@@ -35,3 +35,11 @@ def test_histogram_counts_add_up(spark, xs):
         assert r.lower < r.upper
     lo = min(r.lower for r in h)
     assert lo <= min(xs)
+
+
+def test_histogram_edges_and_empty_bins(spark):
+    # Eight values from 0 to 0.9 give about four bins; the nearest round width is 0.2.
+    values = [0.0, 0.2, 0.2, 0.3, 0.4, 0.4, 0.8, 0.9]
+    rows = distributions.histogram(spark.createDataFrame([(v,) for v in values], "x double"), "x").orderBy("bin").collect()
+    assert [r["count"] for r in rows] == [3, 3, 0, 1, 1]
+    assert [round(r.upper, 6) for r in rows] == [0.2, 0.4, 0.6, 0.8, 1.0]

@@ -1,6 +1,8 @@
 """Exact, reproducible samples that do not depend on partitioning."""
 
+import datetime
 import math
+import os
 
 from pyspark.sql import functions as F
 
@@ -93,3 +95,15 @@ def test_line_numbers_do_not_depend_on_salt(spark):
     seqs = one.groupBy("custKey").agg(F.count(F.lit(1)).alias("n"), F.max("purchase_seq").alias("m"),
                                       F.countDistinct("purchase_seq").alias("d"))
     assert seqs.filter((F.col("n") != F.col("m")) | (F.col("n") != F.col("d"))).count() == 0
+
+
+def test_split_sees_rows_added_since_an_earlier_run(spark, scratch_dir):
+    path = os.path.join(scratch_dir, "growing_panel")
+    rows = [(i, datetime.date(2017, 1, 1), 1) for i in range(10)]
+    spark.createDataFrame(rows, "custKey long, ymo date, week int").write.parquet(path)
+    cached = spark.sparkContext._jsc.getPersistentRDDs().size()
+    assert sampling.train_test_split(spark.read.parquet(path)).count() == 10
+    spark.createDataFrame([(99, datetime.date(2017, 2, 1), 5)], "custKey long, ymo date, week int").write.mode("append").parquet(path)
+    again = sampling.train_test_split(spark.read.parquet(path))
+    assert again.count() == 11 and again.filter("is_train = 1").count() == 8
+    assert spark.sparkContext._jsc.getPersistentRDDs().size() == cached
