@@ -37,7 +37,6 @@ NOTICES = (
     ("cc-by-4.0", "Licensed under CC BY 4.0"),
     ("cc-by-nc-4.0", "Licensed under CC BY-NC 4.0"),
     ("cc-by-sa-4.0", "Licensed under CC BY-SA 4.0"),
-    ("reserved", "All rights reserved"),
 )
 _WORD = W.byte_table(range(0x30, 0x3A), range(0x61, 0x7B), range(0x80, 0x100))
 SCANNED = "n_words long, n_base long, first_word long, last_word long, base_labels string, labels string, score double"
@@ -74,7 +73,8 @@ def scan_licenses(docs: DataFrame, notices: tuple = NOTICES, containment: float
     """``doc_id``, word and phrase counts, labels and ``score`` for every row.
 
     A line is labelled by the notice it contains the most of, the longer one if
-    equal.  ``score`` is the largest such share, 0 without a match.  An empty or null text has no words and no labels.  Rows
+    equal.  ``score`` is the largest such share, 1 with a phrase and 0 without
+    either.  An empty or null text has no words and no labels.  Rows
     that repeat are scanned each by itself; further columns are ignored.
     """
     rows = docs.select("doc_id", "text")
@@ -110,6 +110,7 @@ def scan_licenses(docs: DataFrame, notices: tuple = NOTICES, containment: float
                     hit &= hashed[j : len(hashed) - size + 1 + j] == word
                 for i in np.flatnonzero(hit):
                     base[owner[i]].add(label)
+                    score[owner[i]] = 1.0
                     places[owner[i]].append(int(i - first[owner[i]]))
             if len(hashed):
                 at = np.minimum(np.searchsorted(known, hashed), len(known) - 1)

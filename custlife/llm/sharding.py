@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from custlife.llm.tables import documents, stored
 
 #: Ranges for each shard, at least, and rows in a range, about.
-RANGES_PER_SHARD = 128
+RANGES_PER_SHARD = 512
 RANGE_ROWS = 50_000
 #: Sampled keys for each range.  They are all that the driver sees of the records.
 SAMPLED_PER_RANGE = 20

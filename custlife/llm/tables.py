@@ -1,24 +1,15 @@
-"""Tables shared by the corpus operators: reading documents and cutting lineage."""
+"""Reading documents, and the helper that cuts lineage, for the corpus operators."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from custlife.config import run_dir
+from custlife.config import stored
 from custlife.sources.tables import read_table
 
+__all__ = ["documents", "stored"]
+
 
 def documents(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     """The named columns of the documents of a data folder."""
     return read_table(spark, data_dir, "documents").select(*columns)
-
-
-def stored(df: DataFrame, job: str) -> DataFrame:
-    """``df`` written to a new folder that all executors share, and read back.
-
-    Later steps start from the files, so a lost executor costs no more than
-    the tasks it was running, and nothing upstream is computed twice.
-    """
-    path = run_dir(df.sparkSession, job)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
