@@ -1,20 +1,26 @@
 """Token ids of whole texts from a byte-level BPE tokenizer file.
 
-The tokenizer never joins text across a blank that is followed by a
-non-blank, so a text is the sequence of its pieces between such blanks.  Each
-distinct piece is encoded once and remembered, which makes encoding a corpus
-several times faster than encoding text by text and gives the same ids.
+The file is one of the ``tokenizers`` library.  Its vocabulary is in the order
+of its merges, so ``tiktoken`` can encode with it too: the ids are the same and
+come several times faster.
 """
 
 from __future__ import annotations
 
 import json
 import os
+import re
 
 import numpy as np
 
-#: Pieces remembered by a Python worker before it starts afresh.
-REMEMBERED = 200_000
+#: How a byte-level tokenizer cuts a text before it merges bytes.
+SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: The file writes each byte as one character: printable bytes as they are, the others from U+0100 on.
+_PRINTABLE = [*range(33, 127), *range(161, 173), *range(174, 256)]
+_BYTES = {chr(b): b for b in _PRINTABLE} | {chr(256 + i): b for i, b in enumerate(sorted(set(range(256)) - set(_PRINTABLE)))}
+#: A run of so many blanks may be too long for the pattern matcher of ``tiktoken``; ``tokenizers`` takes such texts.
+LONG_BLANK = 100_000
+_LONG_BLANK = re.compile(rf"(?<!\s)\s{{{LONG_BLANK}}}")
 _encoders = {}
 
 
@@ -23,37 +29,36 @@ def tokenizer_file(name: str = "byte_bpe_50k.json") -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def _vocabulary(path: str) -> tuple[dict[str, int], dict[str, int]]:
+    """Ordinary and special tokens of a file, with their ids."""
+    with open(path, encoding="utf-8") as f:
+        saved = json.load(f)
+    special = {t["content"]: t["id"] for t in saved["added_tokens"]}
+    return {t: i for t, i in saved["model"]["vocab"].items() if t not in special}, special
+
+
 class Encoder:
-    """Encodes texts to little-endian unsigned 32-bit ids."""
+    """Encodes texts to little-endian unsigned 32-bit ids.  Names of special tokens in a text are ordinary text."""
 
     def __init__(self, path: str):
-        from tokenizers import Tokenizer
-
-        self._tokenizer = Tokenizer.from_file(path)
-        self._tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
-        self._known: dict[str, bytes | None] = {}
+        import tiktoken
 
-    def _ids(self, texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, "<u4").tobytes() for e in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        ranks = {bytes(_BYTES[c] for c in token): i for token, i in _vocabulary(path)[0].items()}
+        self._fast = tiktoken.Encoding(os.path.basename(path), pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+        self._path = path
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text."""
-        if len(self._known) > REMEMBERED:
-            self._known.clear()
-        split = [t.split(" ") for t in texts]
-        known = self._known
-        new = [p for p in set().union(*(s[1:] for s in split)) if p not in known]
-        plain = [p for p in new if p and not p[0].isspace()]
-        known.update(dict.fromkeys(new))  # a piece that starts blank keeps None: its text is encoded as a whole
-        known.update(zip(plain, self._ids([" " + p for p in plain])))
-        heads = self._ids([s[0] for s in split])
-        out = []
-        for text, pieces, head in zip(texts, split, heads):
-            try:
-                out.append(head + b"".join([known[p] for p in pieces[1:]]))
-            except TypeError:
-                out.extend(self._ids([text]))
-        return out
+        return [np.array(self._ids(t), "<u4").tobytes() for t in texts]
+
+    def _ids(self, text: str) -> list[int]:
+        if len(text) < LONG_BLANK or not _LONG_BLANK.search(text):
+            return self._fast.encode_ordinary(text)
+        from tokenizers import Tokenizer
+
+        slow = Tokenizer.from_file(self._path)
+        slow.encode_special_tokens = True
+        return slow.encode(text, add_special_tokens=False).ids
 
 
 def encoder(path: str) -> Encoder:
@@ -65,10 +70,8 @@ def encoder(path: str) -> Encoder:
 
 def token_bytes(path: str) -> np.ndarray:
     """How many bytes of text each id stands for."""
-    with open(path, encoding="utf-8") as f:
-        saved = json.load(f)
-    ids = saved["model"]["vocab"] | {t["content"]: t["id"] for t in saved["added_tokens"]}
-    lengths = np.zeros(max(ids.values()) + 1, np.int64)
-    for token, i in ids.items():
-        lengths[i] = len(token)  # the file writes each byte as one character
+    ordinary, special = _vocabulary(path)
+    lengths = np.zeros(max([*ordinary.values(), *special.values()]) + 1, np.int64)
+    for token, i in (ordinary | special).items():
+        lengths[i] = len(token)
     return lengths
