@@ -236,58 +236,60 @@ def filter_since(panel: DataFrame, start: str) -> DataFrame:
 
 
 ROWS_PER_CELL = 100_000
-MAX_SALT = 4096
 
 
-def salt_for(lines: DataFrame, rows_per_cell: int = ROWS_PER_CELL) -> int:
-    """Salt buckets so that no ``(custKey, date, bucket)`` cell exceeds about ``rows_per_cell`` lines.
+def bucket_bits(lines: DataFrame, rows_per_cell: int = ROWS_PER_CELL) -> int:
+    """Bits of the line hash that split a customer-day into cells of about ``rows_per_cell`` lines.
 
-    One aggregate (a partial count per customer and day, then a max) sizes
-    the salt from the hottest customer-day; only that number reaches the
-    driver.
+    One aggregate (a partial count per customer and day, then a max) finds the
+    hottest customer-day; only that number reaches the driver.
     """
-    hottest = lines.groupBy("custKey", "date").agg(F.count(F.lit(1)).alias("n")).agg(F.max("n")).first()[0]
-    return max(1, min(MAX_SALT, -(-(hottest or 0) // rows_per_cell)))
+    hottest = lines.groupBy("custKey", "date").agg(F.count(F.lit(1)).alias("n")).agg(F.max("n")).first()[0] or 0
+    return max(0, -(-hottest // rows_per_cell) - 1).bit_length()
 
 
-def sequenced_lines(tx: DataFrame, salt_buckets: int | None = None) -> DataFrame:
+def sequenced_lines(tx: DataFrame, bits: int | None = None) -> DataFrame:
     """Sales lines numbered per customer without resampling.
 
     Output per dated line: ``custKey, SKU, gross, date, ymo, j,
     purchase_seq, customer_entry, lifetime_seq`` plus ``first_of_month`` (1
-    on the customer's first line of a month in sequence order) and
-    ``timelag`` (months since the previous active month on that first line,
-    else 0).
-
-    Lines are numbered in date order; lines of one customer on one date take
-    consecutive numbers in an open order.  A single customer can hold a
-    large share of all lines, so no window runs over a customer's lines.
-    Instead each line gets a salt bucket from a hash of its content; lines
-    are counted per ``(custKey, date, bucket)`` (a partial aggregate),
-    running offsets are computed over those counts (at most
-    ``dates x salt_buckets`` rows per customer), and lines are numbered
-    inside their bucket.  Identical lines share a bucket, and are
-    interchangeable, so the numbering is reproducible.  By default the salt
-    is sized from the hottest customer-day (:func:`salt_for`).
+    on the customer's first line of a month in sequence order), ``timelag``
+    (months since the previous active month on that first line, else 0),
+    ``customer_last`` (the customer's last active month) and ``n_months``
+    (the last month of all).
+
+    Lines are numbered in date order, those of one customer-day by a hash of
+    their content.  A single customer can hold a large share of all lines, so
+    no window runs over a customer's lines.  Instead the leading ``bits`` of
+    the hash split a day into buckets; lines are counted per ``(custKey,
+    date, bucket)`` (a partial aggregate), running offsets are computed over
+    those counts, and lines are numbered inside their bucket.  Buckets follow
+    the order of the hash, so the numbers are the same for any ``bits``; by
+    default :func:`bucket_bits` sizes them from the hottest customer-day.
     """
     lines = dated_lines(tx)
-    lines = lines.join(F.broadcast(period_index(lines)), "ymo")
-    if salt_buckets is None:
-        salt_buckets = salt_for(lines)
+    months = period_index(lines)
+    months = months.withColumn("n_months", F.max("j").over(Window.partitionBy()))
+    lines = lines.join(F.broadcast(months), "ymo")
+    if bits is None:
+        bits = bucket_bits(lines)
     content = [F.col(c) for c in ("custKey", "dtKey", "SKU", "productDesc", "orderType", "tnsCount", "gross")]
-    lines = lines.withColumn("__bucket", F.pmod(F.xxhash64(*content), F.lit(salt_buckets)).cast("int"))
+    # 63 bits of the hash: never negative, so the order of buckets is the order of hashes.
+    lines = lines.withColumn("__hash", F.shiftrightunsigned(F.xxhash64(*content), 1))
+    lines = lines.withColumn("__bucket", F.shiftright("__hash", 63 - bits))
     cell = ["custKey", "date", "__bucket"]
 
     counts = lines.groupBy(*cell).agg(F.count(F.lit(1)).alias("__n"), F.first("j").alias("j"))
-    by_time = Window.partitionBy("custKey").orderBy("date", "__bucket")
+    by_time, customer = Window.partitionBy("custKey").orderBy("date", "__bucket"), Window.partitionBy("custKey")
     counts = (
-        counts.withColumn("__offset", (F.sum("__n").over(by_time) - F.col("__n")).cast("long"))
+        counts.withColumn("__offset", F.sum("__n").over(by_time) - F.col("__n"))
         .withColumn("__prev_j", F.lag("j").over(by_time))
-        .withColumn("customer_entry", F.min("j").over(Window.partitionBy("custKey")).cast("int"))
+        .withColumn("customer_entry", F.min("j").over(customer))
+        .withColumn("customer_last", F.max("j").over(customer))
         .drop("j")
     )
 
-    in_cell = Window.partitionBy(*cell).orderBy(*content)
+    in_cell = Window.partitionBy(*cell).orderBy("__hash", *content)
     numbered = lines.withColumn("__k", F.row_number().over(in_cell))
     out = numbered.join(counts, [numbered[c].eqNullSafe(counts[c]) for c in cell]).drop(*[counts[c] for c in cell])
     first = (F.col("__k") == 1) & (F.col("__prev_j").isNull() | (F.col("__prev_j") != F.col("j")))
@@ -298,11 +300,13 @@ def sequenced_lines(tx: DataFrame, salt_buckets: int | None = None) -> DataFrame
         "date",
         "ymo",
         "j",
-        (F.col("__offset") + F.col("__k")).cast("int").alias("purchase_seq"),
+        (F.col("__offset") + F.col("__k")).alias("purchase_seq"),
         "customer_entry",
         (F.col("j") - F.col("customer_entry") + 1).cast("int").alias("lifetime_seq"),
         first.cast("int").alias("first_of_month"),
         F.when(first, F.coalesce(F.col("j") - F.col("__prev_j"), F.lit(0))).otherwise(0).cast("int").alias("timelag"),
+        "customer_last",
+        "n_months",
         "dtKey",
         "productDesc",
         "orderType",

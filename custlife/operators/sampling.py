@@ -25,6 +25,7 @@ from custlife.sources.tables import TRANSACTION_COLUMNS
 
 ROWS_PER_BUCKET = 1000
 MAX_BUCKET_BITS = 24  # at most 16,777,216 buckets
+BROADCAST_KEYS = 1_000_000  # customer keys sent to every executor, about 50 MB there
 
 
 def bucket_bits(n_rows: int) -> int:
@@ -137,14 +138,26 @@ def sample_customers(tx: DataFrame, n: int = 30000, seed: int = 42) -> DataFrame
     return smallest(customers, n, hash_tag(seed, "custKey"), tiebreak=("custKey",))
 
 
-def restrict_to_customers(tx: DataFrame, customers: DataFrame) -> DataFrame:
+def restrict_to_customers(tx: DataFrame, customers: DataFrame, broadcast_keys: int = BROADCAST_KEYS) -> DataFrame:
     """Every line of the given customers (NULL matches NULL), each line once.
 
-    A left semi join: listing a customer twice does not repeat its lines.
-    The join strategy is left to adaptive execution, which broadcasts the
-    list only when its measured size is small.
+    Listing a customer twice does not repeat its lines.  Up to
+    ``broadcast_keys`` distinct customers are broadcast, so no line is
+    shuffled.  With more, lines are shuffled by customer, except those of
+    customers with over a thousandth of all lines: there are fewer than a
+    thousand such customers, and they are broadcast.
     """
-    return null_safe_join(tx, customers.select("custKey"), ["custKey"], "left_semi")
+    keys = stored(customers.select("custKey").distinct(), "customers")
+    if keys.count() <= broadcast_keys:
+        return null_safe_join(tx, F.broadcast(keys), ["custKey"], "left_semi")
+    counts = stored(tx.groupBy("custKey").agg(F.count(F.lit(1)).alias("n")), "customers")
+    total = counts.agg(F.sum("n")).first()[0] or 0
+    hot = counts.filter(F.col("n") * 1000 > total).select("custKey")
+    hot_listed = null_safe_join(hot, keys, ["custKey"], "left_semi")
+    others = null_safe_join(tx, F.broadcast(hot), ["custKey"], "left_anti")
+    return null_safe_join(tx, F.broadcast(hot_listed), ["custKey"], "left_semi").unionByName(
+        null_safe_join(others, keys, ["custKey"], "left_semi")
+    )
 
 
 def sampled_customer_history(tx: DataFrame, n: int = 30000, seed: int = 42) -> DataFrame:

@@ -1,8 +1,7 @@
 """The line-grain churn job: the churn model on raw lines, without resampling.
 
 Lines are sequenced per customer (:func:`custlife.operators.panel.sequenced_lines`,
-which never runs a window over one customer's lines), lifetimes count
-active months, the label goes on the lines of a churned customer's last
+which never runs a window over one customer's lines), the label goes on the lines of a churned customer's last
 active month, and an exact 70/30 split by seeded tag feeds the logistic
 fit.  The output is the scored test lines.
 """
@@ -12,9 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from custlife.functions.columns import check_semantics, null_safe_join
+from custlife.functions.columns import check_semantics
 from custlife.operators.churn import classify_churn, fit_churn_model, predict_churn
-from custlife.operators.lifetimes import HORIZON, customer_lifetimes_from_lines
+from custlife.operators.lifetimes import HORIZON
 from custlife.operators.panel import sequenced_lines
 from custlife.operators.sampling import flag_smallest, hash_tag
 
@@ -22,25 +21,18 @@ TEST_THRESHOLD = 0.02
 
 
 def label_lines(lines: DataFrame, semantics: str = "corrected", horizon: int = HORIZON) -> DataFrame:
-    """Adds ``churned`` to sequenced lines.
+    """Adds ``churned`` to sequenced lines, from columns they already have.
 
     ``corrected``: 1 on the lines of a churned customer's last active month.
     ``as_written``: the flag and the label use the customer's largest
     ``lifetime_seq`` in place of its last ``j``.
     """
     check_semantics(semantics)
-    if semantics == "corrected":
-        per = customer_lifetimes_from_lines(lines, horizon).select("custKey", F.col("lastdate").alias("__last"), "churned")
-    else:
-        last = lines.groupBy("custKey").agg(F.max("lifetime_seq").alias("__last"))
-        today = lines.agg(F.max("j").alias("__today"))
-        per = last.crossJoin(F.broadcast(today)).select(
-            "custKey", "__last", ((F.col("__today") - F.col("__last")) > horizon).cast("int").alias("churned")
-        )
-    out = null_safe_join(lines, per, ["custKey"], "left")
-    return out.withColumn("churned", ((F.col("churned") == 1) & (F.col("j") == F.col("__last"))).cast("int")).drop(
-        "__last"
-    )
+    last = F.col("customer_last")
+    if semantics == "as_written":
+        last = last - F.col("customer_entry") + 1
+    churned = (F.col("n_months") - last > horizon) & (F.col("j") == last)
+    return lines.withColumn("churned", churned.cast("int"))
 
 
 def line_churn_model(tx: DataFrame, semantics: str = "corrected", seed: int = 42, ratio: float = 0.70) -> DataFrame:

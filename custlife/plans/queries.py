@@ -148,7 +148,7 @@ def sequenced_panel_monthly(spark, data_dir):
 def sequenced_lines(spark, data_dir):
     """Raw lines sequenced per customer without resampling."""
     return panel.sequenced_lines(_tx(spark, data_dir)).select(
-        "custKey", "SKU", "gross", "date", "ymo", "j", "purchase_seq", "customer_entry", "lifetime_seq"
+        "custKey", "SKU", "gross", "date", "ymo", "j", F.col("purchase_seq").cast("int"), "customer_entry", "lifetime_seq"
     )
 
 
@@ -217,6 +217,11 @@ def customer_lifetimes_from_lines(spark, data_dir):
     return lifetimes.customer_lifetimes_from_lines(lines)
 
 
+def customer_lifetimes_from_lines_as_written(spark, data_dir):
+    """Lifetimes from raw lines with the literal formulas: own months against an absolute today."""
+    return lifetimes.customer_lifetimes_from_lines(panel.sequenced_lines(_tx(spark, data_dir)), semantics="as_written")
+
+
 def interpurchase_stats(spark, data_dir):
     """Lifetime on a running week clock plus mean and spread of interpurchase gaps."""
     return lifetimes.interpurchase_stats(_seq(spark, data_dir), "corrected")
@@ -443,6 +448,11 @@ def line_churn_model(spark, data_dir):
     return line_churn.line_churn_model(_tx(spark, data_dir))
 
 
+def line_churn_model_as_written(spark, data_dir):
+    """The line-grain churn job with the literal label formula."""
+    return line_churn.line_churn_model(_tx(spark, data_dir), "as_written")
+
+
 # The landing feed
 
 

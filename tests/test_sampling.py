@@ -73,6 +73,27 @@ def test_split_does_not_depend_on_partitioning(spark):
     assert a == b and len(a) == 2100
 
 
+def test_customer_filter_is_the_same_by_either_way(spark):
+    rows = [(7, i) for i in range(3000)] + [(k % 900, k) for k in range(2000)] + [(None, 1), (None, 2)]
+    tx = spark.createDataFrame(rows, "custKey long, dtKey int")
+    for listed in ([(7,), (None,), (11,), (11,), (5000,)], [(8,), (9,)]):
+        chosen = spark.createDataFrame(listed, "custKey long")
+        expected = sorted((r for r in rows if (r[0],) in listed), key=str)
+        for limit in (10, 1):
+            found = sampling.restrict_to_customers(tx, chosen, limit)
+            assert sorted((tuple(r) for r in found.collect()), key=str) == expected
+
+
+def test_small_customer_list_shuffles_no_lines(spark):
+    automatic = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = sampling.sampled_customer_history(transactions(spark, data_dir("sf0.001")))._jdf.queryExecution().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", automatic)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan and "hashpartitioning" not in plan
+
+
 def test_first_customers_in_key_order_nulls_last(spark):
     df = spark.createDataFrame([(None,), (5,), (2,), (9,)], "custKey long")
     assert [r.custKey for r in sampling.first_customers(df, 3).collect()] == [2, 5, 9]
@@ -84,8 +105,8 @@ def test_line_numbers_do_not_depend_on_salt(spark):
 
     tx = transactions(spark, data_dir("odd"))
     cols = ["custKey", "date", "purchase_seq", "j", "lifetime_seq", "timelag"]
-    one = panel.sequenced_lines(tx, salt_buckets=1).select(*cols)
-    many = panel.sequenced_lines(tx, salt_buckets=64).select(*cols)
+    one = panel.sequenced_lines(tx, bits=0).select(*cols)
+    many = panel.sequenced_lines(tx, bits=6).select(*cols)
     # numbering within a customer-day is open, but the set of numbers per day is fixed
     def per_day(df):
         rows = df.groupBy("custKey", "date").agg(F.collect_list("purchase_seq")).collect()
