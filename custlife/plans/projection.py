@@ -22,7 +22,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from custlife.config import run_dir
+from custlife.config import run_dir, stored
 from custlife.functions.columns import check_semantics
 from custlife.operators.churn import (
     ChurnModel,
@@ -50,6 +50,7 @@ class Projection:
     labelled: DataFrame  # + churned, timelag, is_train (stored)
     lifetimes: DataFrame
     model: ChurnModel  # as fitted, with its training summary
+    model_path: str  # where it is saved, for score_with_saved_model
     test_scores: DataFrame
     scored: DataFrame
     finals: DataFrame
@@ -91,7 +92,17 @@ def clv_projection(
     # same rows as attach_final_scores(lifetimes, finals), without the join.
     attached = customer_scores(scored, semantics, grain)
     clv = score_clv(remaining_life(attached), semantics)
-    return Projection(panel, labelled, lifetimes, fitted, test_scores, scored, finals, attached, clv)
+    return Projection(panel, labelled, lifetimes, fitted, path, test_scores, scored, finals, attached, clv)
+
+
+def score_with_saved_model(
+    tx: DataFrame, model_path: str, grain: str = "month_week", semantics: str = "corrected"
+) -> DataFrame:
+    """The panel of sales lines ``tx`` scored by a model that an earlier run saved; nothing is fitted."""
+    model = ChurnModel.load(model_path)
+    # Rescaling passes over the scores twice.
+    labelled = stored(labelled_panel(tx, grain, semantics), "labelled_panel")
+    return rescale_alive(classify_churn(predict_churn(model, labelled), PANEL_THRESHOLD))
 
 
 CLV_COLUMNS = (

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from custlife.config import run_dir, stored, table_dir
-from custlife.operators import churn, distributions, explore, lifetimes, panel, quantiles, sampling, value
+from custlife.operators import churn, cohorts, distributions, explore, lifetimes, panel, quantiles, sampling, value
 from custlife.plans import ingest, line_churn, projection
 from custlife.sources.tables import TRANSACTION_COLUMNS, read_table, transactions
 
@@ -303,6 +303,11 @@ def first_customers(spark, data_dir, n=1000):
     return sampling.first_customers(lt.select("custKey", "npurchases", "mupurchase", "histvalue"), n)
 
 
+def cohort_retention(spark, data_dir):
+    """Active customers and value to date by joining month, for each month since."""
+    return cohorts.cohort_retention(panel.resample_monthly(_tx(spark, data_dir)))
+
+
 # Value formula
 
 
@@ -353,10 +358,18 @@ def predict_churn_test(spark, data_dir):
     )
 
 
+_PANEL_SCORES = ("custKey", "ymo", "week", "j", "churned", "yhat", "churn_pred", "alive_pr", "alive_pr_rescale")
+
+
 def score_panel(spark, data_dir):
     """Churn scores for every panel row and the rescaled probability of staying."""
-    p = _projection(spark, data_dir)
-    return p.scored.select("custKey", "ymo", "week", "j", "churned", "yhat", "churn_pred", "alive_pr", "alive_pr_rescale")
+    return _projection(spark, data_dir).scored.select(*_PANEL_SCORES)
+
+
+def score_panel_saved_model(spark, data_dir):
+    """The panel scored by the model that a finished run of the projection saved."""
+    path = _projection(spark, data_dir).model_path
+    return projection.score_with_saved_model(_tx(spark, data_dir), path).select(*_PANEL_SCORES)
 
 
 def final_scores(spark, data_dir):

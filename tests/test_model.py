@@ -109,3 +109,32 @@ def test_fused_customer_scores_equal_the_join(spark, run, semantics):
     ).select(*cols)
     fused = churn.customer_scores(scored, semantics).select(*cols)
     assert joined.exceptAll(fused).count() == 0 and fused.exceptAll(joined).count() == 0
+
+
+def test_saved_model_scores_without_a_fit(spark, run):
+    cols = ["custKey", "ymo", "week", "yhat", "churn_pred", "alive_pr_rescale"]
+    again = projection.score_with_saved_model(transactions(spark, data_dir("sf0.01")), run.model_path).select(*cols)
+    expected = run.scored.select(*cols)
+    assert again.exceptAll(expected).count() == 0 and expected.exceptAll(again).count() == 0
+
+
+def plain_value(money, life, churn_score, semantics):
+    """The sum over single periods; the literal form counts down from 1 when ``life`` is below 1."""
+    if money is None or churn_score is None:
+        return None
+    periods = range(1, life + 1) if life >= 1 or semantics == "corrected" else range(1, life - 1, -1)
+    return sum(money / (1.05 * (1 + churn_score)) ** t for t in periods)
+
+
+@pytest.mark.parametrize("grain, semantics", [("month", "corrected"), ("month_week", "as_written")])
+def test_values_of_other_forms_match_a_plain_sum(spark, grain, semantics):
+    tx = transactions(spark, data_dir("sf0.001"))
+    rows = projection.clv_table(projection.clv_projection(tx, grain, semantics)).collect()
+    assert len(rows) == len({r.custKey for r in rows}) > 0
+    mean = math.ceil(sum(r.lifetime for r in rows) / len(rows))
+    for r in rows:
+        assert r.est_lifetime == mean
+        assert r.remain_life == (mean - r.lifetime if r.lifetime <= mean else r.lifetime + 12)
+        score = None if r.alive_pr_rescale is None else 1 - r.alive_pr_rescale
+        expected = plain_value(r.mupurchase, r.remain_life, score, semantics)
+        assert r.clv_hat == (None if expected is None else pytest.approx(expected, rel=1e-9, abs=1e-9))
