@@ -54,6 +54,11 @@ def _strip_cr(c: Column) -> Column:
     return F.regexp_replace(c, "\r$", "")
 
 
+def is_blank(line: str) -> Column:
+    """True for a line of nothing but spaces, with or without a carriage return at its end."""
+    return F.trim(_strip_cr(F.col(line))) == ""
+
+
 def earliest_deliveries(feed: DataFrame) -> DataFrame:
     """One row per ``feed_file``: ``arrived_at`` of its first delivery and ``deliveries``.
 
@@ -87,7 +92,7 @@ def split_header_and_data(lines: DataFrame, sep: str = "\t") -> tuple[DataFrame,
     data = (
         lines.filter(F.col("line_no") > 1)
         .withColumn("text", _strip_cr(F.col("line")))
-        .filter(F.trim(F.col("text")) != "")
+        .filter(~is_blank("line"))
         .withColumn("fields", F.split(F.col("text"), pattern, -1))
     )
     return headers, data

@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from custlife.sources.feed import parse_lines
+from custlife.sources.feed import is_blank, parse_lines
 from custlife.sources.tables import TRANSACTION_COLUMNS
 
 
@@ -61,8 +61,8 @@ def preview_transactions(spark: SparkSession, path: str, n: int = 10, sep: str =
     Output: ``feed_file``, ``line_no`` and the seven typed fields.  Trying
     ``sep=","`` and ``sep="\\t"`` shows which separator a file uses.
     """
-    lines = read_text_lines(spark, path).filter(F.col("line_no").isNotNull())
-    parsed = parse_lines(lines, sep=sep)
+    lines = read_text_lines(spark, path).filter((F.col("line_no") == 1) | ((F.col("line_no") > 1) & ~is_blank("line")))
+    # The header and n lines of each file are chosen as text, so only they are parsed.
     rank = F.row_number().over(Window.partitionBy("feed_file").orderBy("line_no"))
-    out = parsed.withColumn("__k", rank).filter(F.col("__k") <= n)
-    return out.select("feed_file", "line_no", *TRANSACTION_COLUMNS)
+    chosen = lines.withColumn("__k", rank).filter(F.col("__k") <= n + 1).drop("__k")
+    return parse_lines(chosen, sep=sep).select("feed_file", "line_no", *TRANSACTION_COLUMNS)

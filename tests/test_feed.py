@@ -140,3 +140,14 @@ def test_stream_keeps_all_lines_of_a_delivery_that_lands_in_parts(spark, scratch
     land_and_run([(f, n, line, T1) for f, n, line, _ in lines])  # delivered again: adds nothing
     assert sorted(r.custKey for r in spark.read.parquet(tables.transactions).collect()) == list(range(2, 12))
     assert spark.read.parquet(tables.quarantine).count() == 0
+
+
+def test_preview_counts_only_lines_with_text(spark, scratch_dir):
+    folder = os.path.join(scratch_dir, "preview_files")
+    os.makedirs(folder, exist_ok=True)
+    # made-up file with blank lines between the data lines
+    lines = [HEADER, "", "1\t20170101\t5\tHat\tweb\t2\t1.50", "  ", "2\t20170102\t5\tHat\tweb\t1\t1.00", "3\t20170103\t5\tHat\tweb\t1\t1.00"]
+    with open(os.path.join(folder, "gaps.tsv"), "w") as fh:
+        fh.write("\n".join(lines) + "\n")
+    found = preview_transactions(spark, folder, 2).collect()
+    assert sorted((r.line_no, r.custKey) for r in found) == [(3, 1), (5, 2)]
