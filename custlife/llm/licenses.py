@@ -1,18 +1,21 @@
 """License scans by an exact set-containment join of text blocks with notices.
 
-A line of a text matches a notice if it contains at least ``CONTAINMENT`` of the
-notice's distinct words.  The notices' words are ordered by how rare they are in
-the whole corpus.  A line that matches must hold one of the few rarest words of
-the notice (prefix filter), have enough words (length filter), and have enough
-of them left from the first shared word on (positional filter), so hardly any
-line is compared in full, and no match is missed.
-
-Notices are a fixed, small library; each task compares its own lines with it.
+The blocks of a text are all its runs of ``SPREAD`` times as many words as the
+notice has.  They go across line breaks, because notices are often wrapped.  A
+block matches if it contains at least ``CONTAINMENT`` of the notice's distinct
+words.  The notices' words are ordered by how rare they are in the whole corpus.
+A block that matches must hold one of the few rarest words of the notice (prefix
+filter) and, from its first word of the notice on, enough of them (length and
+positional filter), so hardly any block is compared in full, and no match is missed.
+
+Notices are a fixed, small library; each task compares its own texts with it.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +26,8 @@ from custlife.llm import words as W
 from custlife.llm.tables import documents
 
 CONTAINMENT = 0.85
+#: With 2, a notice may have as many other words between its own, such as comment marks or additions.
+SPREAD = 2
 #: Phrases that count wherever their words stand next to each other, and their labels.
 PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
 #: Notices by label, in the wording in which they are usually given.
@@ -69,29 +74,75 @@ def word_counts(docs: DataFrame, vocabulary: list[int]) -> dict[int, int]:
     return dict.fromkeys(known.tolist(), 0) | {int(known[r["word"]]): r["n"] for r in found}
 
 
+class Notice(NamedTuple):
+    """A notice; its words are numbers in the vocabulary, and ``own`` and ``rare`` are tables over it."""
+
+    label: str
+    words: list[int]
+    needed: int
+    own: np.ndarray
+    rare: np.ndarray
+
+
+class Match(NamedTuple):
+    """A run of words, from ``first`` to ``last``, that holds enough of a notice."""
+
+    notice: Notice
+    first: int
+    last: int
+    shared: frozenset[int]
+    share: float
+    fit: tuple[float, int]
+
+
+def matches(notice: Notice, place: np.ndarray, word: np.ndarray, end: np.ndarray) -> Iterator[Match]:
+    """The matches of a notice, each as the shortest run from its first word on.
+
+    ``place`` tells where words of the vocabulary stand, ``word`` which they are
+    and ``end`` where the text of each ends.  ``fit`` compares matches: by the
+    share of the notice's neighbouring words that are neighbours here too, then by size.
+    """
+    own = notice.own[word]
+    place, word, end = place[own], word[own], end[own]
+    here = np.arange(len(place))
+    beyond = np.searchsorted(place, np.minimum(place + SPREAD * len(notice.words), end))
+    rare = np.concatenate([[0], np.cumsum(notice.rare[word])])
+    pairs, size = set(zip(notice.words, notice.words[1:])), len(set(notice.words))
+    for i in np.flatnonzero((beyond - here >= notice.needed) & (rare[beyond] > rare[here])):
+        at, words = place[i : beyond[i]].tolist(), word[i : beyond[i]].tolist()
+        shared, kept = set(), set()
+        for j, w in enumerate(words):
+            if j and w == words[0]:
+                break  # the run from the next word on holds the same words
+            if j and at[j] == at[j - 1] + 1:
+                kept.add((words[j - 1], w))
+            if w not in shared:
+                shared.add(w)
+                if len(shared) >= notice.needed:
+                    fit = (len(kept & pairs) + 1) / (len(pairs) + 1)
+                    yield Match(notice, at[0], at[j], frozenset(shared), len(shared) / size, (fit, size))
+
+
 def scan_licenses(docs: DataFrame, notices: tuple = NOTICES, containment: float = CONTAINMENT) -> DataFrame:
     """``doc_id``, word and phrase counts, labels and ``score`` for every row.
 
-    A line is labelled by the notice it contains the most of, the longer one if
-    equal.  ``score`` is the largest such share, 1 with a phrase and 0 without
+    A line is labelled by the notice beginning there that fits best.  ``score``
+    is the largest share of a notice found, 1 with a phrase and 0 without
     either.  An empty or null text has no words and no labels.  Rows
     that repeat are scanned each by itself; further columns are ignored.
     """
     rows = docs.select("doc_id", "text")
     id_type = rows.schema["doc_id"].dataType.simpleString()
-    sets = [set(_hashed(text)) for _, text in notices]
-    counts = word_counts(rows, sorted(set().union(*sets)))
-    rarest_first = sorted(counts, key=lambda w: (counts[w], w))
-    rank = {w: i for i, w in enumerate(rarest_first)}
-    ordered = [sorted(rank[w] for w in s) for s in sets]
-    needed = [math.ceil(containment * len(s) - 1e-9) for s in sets]
-    probes: dict[int, list[tuple[int, int]]] = {}
-    for i, (words, need) in enumerate(zip(ordered, needed)):
-        for position, word in enumerate(words[: len(words) - need + 1]):
-            probes.setdefault(word, []).append((i, position))
-    known = np.array(sorted(rank), np.uint64)
-    ranks = np.array([rank[w] for w in sorted(rank)])
-    probing = np.isin(ranks, list(probes))
+    hashed_notices = [_hashed(text) for _, text in notices]
+    vocabulary = sorted(set().union(*hashed_notices))
+    counts = word_counts(rows, vocabulary)
+    known, number = np.array(vocabulary, np.uint64), {w: i for i, w in enumerate(vocabulary)}
+    library = []
+    for (label, _), hashed_notice in zip(notices, hashed_notices):
+        rarest_first = sorted(set(hashed_notice), key=lambda w: (counts[w], w))
+        needed = max(math.ceil(containment * len(rarest_first) - 1e-9), 1)
+        own, rare = np.isin(known, np.array(rarest_first, np.uint64)), np.isin(known, np.array(rarest_first[: len(rarest_first) - needed + 1], np.uint64))
+        library.append(Notice(label, [number[w] for w in hashed_notice], needed, own, rare))
     phrases = [(np.array(_hashed(p), np.uint64), label) for p, label in PHRASES.items()]
 
     def scan(batches):
@@ -115,23 +166,15 @@ def scan_licenses(docs: DataFrame, notices: tuple = NOTICES, containment: float
             if len(hashed):
                 at = np.minimum(np.searchsorted(known, hashed), len(known) - 1)
                 member = known[at] == hashed
+                place = np.flatnonzero(member)
+                found = [m for notice in library for m in matches(notice, place, at[place], first[owner[place] + 1])]
                 line = np.concatenate([[0], np.cumsum(data == 10)])[start] + owner  # a new text begins a new line
-                for here in np.unique(line[member & probing[at]]):
-                    lo, hi = np.searchsorted(line, [here, here + 1])
-                    best, found = (0.0, 0), {}
-                    block = sorted(set(ranks[at[lo:hi][member[lo:hi]]].tolist()))
-                    for j, word in enumerate(block):
-                        for i, position in probes.get(word, ()):
-                            left = min(len(ordered[i]) - position, len(block) - j)
-                            if hi - lo < needed[i] or left < needed[i]:
-                                continue
-                            shared = len(set(ordered[i]).intersection(block))
-                            if shared >= needed[i]:
-                                fit = (shared / len(ordered[i]), len(ordered[i]))
-                                best = max(best, fit)
-                                found.setdefault(fit, set()).add(notices[i][0])
-                    labels[owner[lo]] |= found.get(best, set())
-                    score[owner[lo]] = max(score[owner[lo]], best[0])
+                best = {}
+                for m in found:
+                    score[owner[m.first]] = max(score[owner[m.first]], m.share)
+                    best[line[m.first]] = max(best.get(line[m.first], m), m, key=lambda m: m.fit)
+                for m in best.values():
+                    labels[owner[m.first]].add(m.notice.label)
             yield pa.RecordBatch.from_pydict(
                 {
                     "doc_id": batch.column("doc_id"),
