@@ -14,6 +14,7 @@ Notices are a fixed, small library; each task compares its own texts with it.
 from __future__ import annotations
 
 import math
+from collections import defaultdict
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -123,12 +124,21 @@ def matches(notice: Notice, place: np.ndarray, word: np.ndarray, end: np.ndarray
                     yield Match(notice, at[0], at[j], frozenset(shared), len(shared) / size, (fit, size))
 
 
+def covered(match: Match, by_first: dict[int, list[Match]], widest: int) -> bool:
+    """Whether one better match holds the same words in the same place."""
+    return any(
+        m.fit > match.fit and m.last >= match.last and match.shared <= m.shared
+        for first in range(match.last - widest + 1, match.first + 1)
+        for m in by_first.get(first, ())
+    )
+
+
 def scan_licenses(docs: DataFrame, notices: tuple = NOTICES, containment: float = CONTAINMENT) -> DataFrame:
     """``doc_id``, word and phrase counts, labels and ``score`` for every row.
 
-    A line is labelled by the notice beginning there that fits best.  ``score``
-    is the largest share of a notice found, 1 with a phrase and 0 without
-    either.  An empty or null text has no words and no labels.  Rows
+    A text has the labels of all notices that match, but for those that only
+    match words of a better match, as CC BY does inside CC BY-NC.  ``score`` is
+    the largest share of a notice found, 1 with a phrase and 0 without either.  An empty or null text has no words and no labels.  Rows
     that repeat are scanned each by itself; further columns are ignored.
     """
     rows = docs.select("doc_id", "text")
@@ -143,6 +153,7 @@ def scan_licenses(docs: DataFrame, notices: tuple = NOTICES, containment: float
         needed = max(math.ceil(containment * len(rarest_first) - 1e-9), 1)
         own, rare = np.isin(known, np.array(rarest_first, np.uint64)), np.isin(known, np.array(rarest_first[: len(rarest_first) - needed + 1], np.uint64))
         library.append(Notice(label, [number[w] for w in hashed_notice], needed, own, rare))
+    widest = SPREAD * max((len(notice.words) for notice in library), default=0)
     phrases = [(np.array(_hashed(p), np.uint64), label) for p, label in PHRASES.items()]
 
     def scan(batches):
@@ -168,13 +179,14 @@ def scan_licenses(docs: DataFrame, notices: tuple = NOTICES, containment: float
                 member = known[at] == hashed
                 place = np.flatnonzero(member)
                 found = [m for notice in library for m in matches(notice, place, at[place], first[owner[place] + 1])]
-                line = np.concatenate([[0], np.cumsum(data == 10)])[start] + owner  # a new text begins a new line
-                best = {}
+                by_first = defaultdict(list)
+                for m in found:
+                    by_first[m.first].append(m)
                 for m in found:
-                    score[owner[m.first]] = max(score[owner[m.first]], m.share)
-                    best[line[m.first]] = max(best.get(line[m.first], m), m, key=lambda m: m.fit)
-                for m in best.values():
-                    labels[owner[m.first]].add(m.notice.label)
+                    i = owner[m.first]
+                    score[i] = max(score[i], m.share)
+                    if m.notice.label not in labels[i] and not covered(m, by_first, widest):
+                        labels[i].add(m.notice.label)
             yield pa.RecordBatch.from_pydict(
                 {
                     "doc_id": batch.column("doc_id"),
