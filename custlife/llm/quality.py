@@ -6,7 +6,8 @@ n-grams of ``log(p_trusted / p_corpus)``.  Text of the trusted kind scores
 around zero whatever its length; markup debris, shouting and symbol noise are
 common in the corpus but not in the trusted part and score far below.
 
-The counting needs two passes over the texts and shuffles only the counts.
+The method passes over the texts twice.  It shuffles only the counts, and the
+texts once if the list of trusted documents is too long to send to every task.
 """
 
 from __future__ import annotations
@@ -27,8 +28,6 @@ BUCKETS = 1 << 16
 PRIOR = 0.01
 #: Documents with a lower mean log ratio are rejected.
 LEAST_RATIO = -0.5
-#: The trusted multinomial is fitted on at most this many trusted documents.
-TRUSTED_DOCUMENTS = 50_000
 #: Base rules: fewest words, and the largest share of words in repeated three-word windows.
 LEAST_WORDS = 50
 MOST_REPEATED = 0.5
@@ -117,14 +116,12 @@ def rules(data: np.ndarray, bounds: np.ndarray) -> dict[str, np.ndarray]:
 def fit(docs: DataFrame, trusted: DataFrame | None) -> np.ndarray:
     """The log ratio of each n-gram bucket, from all of ``docs`` and the trusted ones among them.
 
-    ``trusted`` lists the ``doc_id`` of trusted documents; at most
-    ``TRUSTED_DOCUMENTS`` of them, chosen by hash, are counted as such.
+    ``trusted`` lists the ``doc_id`` of trusted documents; all of them are counted as such.
     """
     if trusted is None:
         return np.zeros(BUCKETS, np.float32)
-    ids = trusted.select("doc_id").dropna().distinct()
-    ids = ids.orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRUSTED_DOCUMENTS).withColumn("trusted", F.lit(True))
-    return log_ratios(ngram_counts(docs.select("doc_id", "text").join(F.broadcast(ids), "doc_id", "left")))
+    ids = trusted.select("doc_id").dropna().distinct().withColumn("trusted", F.lit(True))
+    return log_ratios(ngram_counts(docs.select("doc_id", "text").join(ids, "doc_id", "left")))
 
 
 def verdicts(texts: pa.Array, ratios: np.ndarray) -> dict[str, np.ndarray]:
