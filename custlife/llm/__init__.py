@@ -15,6 +15,8 @@ table; the others are the operators themselves.
 * ``quality``        - quality rules and a hashed n-gram likelihood ratio
 * ``fingerprints``   - invertible sketches of a text's passages
 * ``toxicity``       - a small convolutional text classifier
+* ``conversation_trie`` - what conversations share from their first turn on
+* ``divergence``     - how differently sources use the words of their language
 
 ``words``, ``tokens`` and ``tables`` are the helpers they share.
 """
