@@ -17,6 +17,7 @@ table; the others are the operators themselves.
 * ``toxicity``       - a small convolutional text classifier
 * ``conversation_trie`` - what conversations share from their first turn on
 * ``divergence``     - how differently sources use the words of their language
+* ``personal_data``  - personal data by exact form and by a trained character tagger (``tagger``)
 
 ``words``, ``tokens`` and ``tables`` are the helpers they share.
 """
