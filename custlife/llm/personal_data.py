@@ -220,25 +220,24 @@ def _example(pick: np.random.Generator) -> tuple[str, int]:
 
 
 def labelled_windows(contexts: list[str], n: int, seed: int = 0) -> tuple[np.ndarray, np.ndarray]:
-    """Windows of text with a made-up span or look-alike in each, and the tag of every character."""
+    """Windows of text with made-up spans and look-alikes written into them, and the tag of every character."""
     pick = np.random.default_rng(seed)
     contexts = [c for c in contexts if c] or [" "]
     windows, tags = np.zeros((n, WINDOW), np.int64), np.zeros((n, WINDOW), np.int64)
     for window, tag in zip(windows, tags):
-        words, kind = _example(pick)
-        around = contexts[pick.integers(len(contexts))]
-        cut = int(pick.integers(0, len(around) + 1))
-        gap = " " if pick.random() < 0.9 else "\n"
-        before, after = around[:cut] + gap, (gap, gap, ". ", ", ", ") ")[pick.integers(5)] + around[cut:]
-        text = before + words + after
-        at = len(before) - int(pick.integers(4, WINDOW - 16)) + (len(words) > WINDOW // 2) * 8
-        inside = characters(text[max(at, 0) : at + WINDOW])
-        shift = max(-at, 0)
+        text, marks = "", [0] * (3 * WINDOW)
+        while len(text) < WINDOW:
+            around = contexts[pick.integers(len(contexts))]
+            cut = int(pick.integers(0, len(around) + 1))
+            text += around[cut : cut + int(pick.integers(2, WINDOW))] + (" ", " ", " ", "\n")[pick.integers(4)]
+            words, kind = _example(pick)
+            if kind >= 0:
+                marks[len(text) : len(text) + len(words)] = [2 * kind + 1] + [2 * kind + 2] * (len(words) - 1)
+            text += words + (" ", " ", ". ", ", ", ") ")[pick.integers(5)]
+        at = int(pick.integers(-WINDOW // 4, len(text) - WINDOW * 3 // 4 + 1))
+        inside, shift = characters(text[max(at, 0) : at + WINDOW]), max(-at, 0)
         window[shift : shift + len(inside)] = inside
-        if kind >= 0:
-            start, end = len(before) - at, min(len(before) - at + len(words), WINDOW)
-            tag[start:end] = 2 * kind + 2
-            tag[start] = 2 * kind + 1
+        tag[shift : shift + len(inside)] = marks[max(at, 0) : max(at, 0) + len(inside)]
     return windows, tags
 
 

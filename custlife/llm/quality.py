@@ -6,8 +6,10 @@ n-grams of ``log(p_trusted / p_corpus)``.  Text of the trusted kind scores
 around zero whatever its length; markup debris, shouting and symbol noise are
 common in the corpus but not in the trusted part and score far below.
 
-The method passes over the texts twice.  It shuffles only the counts, and the
-texts once if the list of trusted documents is too long to send to every task.
+The method passes over the texts three times: to count the corpus, to count the
+trusted part and to judge.  Only texts that pass a filter of the trusted ids are
+shuffled to meet the list of them.  The filter has a fixed size, so the plan is
+the same for every corpus.
 """
 
 from __future__ import annotations
@@ -24,6 +26,8 @@ from custlife.sources.tables import read_table
 #: Bytes in an n-gram, and the number of buckets they are hashed into.
 NGRAM_BYTES = 4
 BUCKETS = 1 << 16
+#: Bits of the filter that keeps texts of other than trusted documents from the shuffle.
+FILTER_BITS = 1 << 25
 #: The corpus distribution counts in the trusted one as this share of its n-grams.
 PRIOR = 0.01
 #: Documents with a lower mean log ratio are rejected.
@@ -54,36 +58,51 @@ def grams(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]
     return (value >> np.uint32(16))[inside].astype(np.int64), total[np.minimum(bounds, n)]
 
 
-def ngram_counts(docs: DataFrame, trusted: str = "trusted") -> DataFrame:
-    """``bucket, n_corpus, n_trusted`` over all texts; ``trusted`` is the column that marks the trusted ones."""
+def ngram_counts(docs: DataFrame) -> DataFrame:
+    """``bucket`` and ``n``, the n-grams of all texts that fall into it."""
 
     def count(batches):
-        corpus, target = np.zeros(BUCKETS, np.int64), np.zeros(BUCKETS, np.int64)
+        total = np.zeros(BUCKETS, np.int64)
         for batch in W.runs(batches):
-            bucket, first = grams(*W.text_bytes(batch.column("text")))
-            corpus += np.bincount(bucket, minlength=BUCKETS)
-            marked = np.repeat(batch.column("trusted").to_numpy(zero_copy_only=False).astype(bool), np.diff(first))
-            target += np.bincount(bucket[marked], minlength=BUCKETS)
-        found = np.flatnonzero(corpus)
-        yield pa.RecordBatch.from_pydict({"bucket": found.astype(np.int32), "n_corpus": corpus[found], "n_trusted": target[found]})
+            total += np.bincount(grams(*W.text_bytes(batch.column("text")))[0], minlength=BUCKETS)
+        found = np.flatnonzero(total)
+        yield pa.RecordBatch.from_pydict({"bucket": found.astype(np.int32), "n": total[found]})
 
-    rows = docs.select("text", F.coalesce(F.col(trusted), F.lit(False)).alias("trusted"))
-    counts = rows.mapInArrow(count, "bucket int, n_corpus long, n_trusted long")
-    return counts.groupBy("bucket").agg(F.sum("n_corpus").alias("n_corpus"), F.sum("n_trusted").alias("n_trusted"))
+    return docs.select("text").mapInArrow(count, "bucket int, n long").groupBy("bucket").agg(F.sum("n").alias("n"))
 
 
-def log_ratios(counts: DataFrame) -> np.ndarray:
+def only_listed(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose ``doc_id`` is in ``ids``, without shuffling most others.
+
+    A bitmap of hashed ids, cut into parts of a fixed size, goes to every task;
+    the few other rows that pass it are left out by the join.
+    """
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(FILTER_BITS)) + 1
+    part, bit = F.bitmap_bucket_number(place), F.bitmap_bit_position(place)
+    bitmap = ids.groupBy(part.alias("__part")).agg(F.bitmap_construct_agg(bit).alias("__bits"))
+    near = docs.join(F.broadcast(bitmap), part == F.col("__part"))
+    byte = F.conv(F.hex(F.substring("__bits", F.floor(bit / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    near = near.filter(F.getbit(byte, (bit % 8).cast("int")) == 1).select(*docs.columns)
+    return near.join(ids.hint("merge"), "doc_id", "left_semi")
+
+
+def log_ratios(corpus: DataFrame, trusted: DataFrame) -> np.ndarray:
     """``log(p_trusted / p_corpus)`` by bucket; zero where the corpus or the trusted part has nothing.
 
-    ``counts`` has at most ``BUCKETS`` rows, so it fits the driver at any corpus size.
+    Both have at most ``BUCKETS`` rows, so they fit the driver at any corpus size.
     """
-    table = counts.toPandas()
-    corpus, trusted = np.zeros(BUCKETS), np.zeros(BUCKETS)
-    corpus[table["bucket"]], trusted[table["bucket"]] = table["n_corpus"], table["n_trusted"]
-    if not trusted.sum():
+
+    def counts(table):
+        rows, total = table.toPandas(), np.zeros(BUCKETS)
+        total[rows["bucket"]] = rows["n"]
+        return total
+
+    part = counts(trusted)
+    if not part.sum():
         return np.zeros(BUCKETS, np.float32)
-    p = corpus / corpus.sum()
-    q = (trusted / trusted.sum() + PRIOR * p) / (1 + PRIOR)
+    p = counts(corpus)
+    p /= p.sum()
+    q = (part / part.sum() + PRIOR * p) / (1 + PRIOR)
     return np.log(np.divide(q, p, out=np.ones(BUCKETS), where=p > 0)).astype(np.float32)
 
 
@@ -120,8 +139,8 @@ def fit(docs: DataFrame, trusted: DataFrame | None) -> np.ndarray:
     """
     if trusted is None:
         return np.zeros(BUCKETS, np.float32)
-    ids = trusted.select("doc_id").dropna().distinct().withColumn("trusted", F.lit(True))
-    return log_ratios(ngram_counts(docs.select("doc_id", "text").join(ids, "doc_id", "left")))
+    texts = docs.select("doc_id", "text")
+    return log_ratios(ngram_counts(texts), ngram_counts(only_listed(texts, trusted.select("doc_id").dropna().distinct())))
 
 
 def verdicts(texts: pa.Array, ratios: np.ndarray) -> dict[str, np.ndarray]:
