@@ -440,7 +440,7 @@ def score_histograms(spark, data_dir):
     # Each histogram reads its input twice (range, then bins) and three
     # inputs serve several histograms, so keep the derived tables.
     scored = stored(p.scored.select("yhat", "alive_pr", "alive_pr_rescale"), "scores")
-    finals = stored(p.finals.select("alive_pr", "alive_pr_rescale"), "scores")
+    finals = stored(p.finals.select((1 - F.col("yhat")).alias("alive_pr"), "alive_pr_rescale"), "scores")
     clv = stored(p.clv.select("clv_hat"), "scores")
     return distributions.histograms(
         [
