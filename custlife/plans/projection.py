@@ -63,6 +63,21 @@ def labelled_panel(tx: DataFrame, grain: str = "month_week", semantics: str = "c
     return label_churn(sequenced_panel(tx, grain), semantics, grain=grain)
 
 
+def split_panel(panel: DataFrame, grain: str = "month_week", semantics: str = "corrected", seed: int = 42, ratio: float = 0.70) -> DataFrame:
+    """The labelled panel, stored, with ``is_train`` by the exact seeded split."""
+    return train_test_split(label_churn(panel, semantics, grain=grain), ratio, seed, ("custKey", *panel_keys(grain)))
+
+
+def training_rows(tx: DataFrame) -> DataFrame:
+    """The rows of the labelled panel that the churn model is fitted on."""
+    return split_panel(sequenced_panel(tx)).filter(F.col("is_train") == 1)
+
+
+def scored_panel(labelled: DataFrame, model: ChurnModel) -> DataFrame:
+    """Churn scores, classes and the rescaled probability of staying for every row of a labelled panel."""
+    return rescale_alive(classify_churn(predict_churn(model, labelled), PANEL_THRESHOLD))
+
+
 def clv_projection(
     tx: DataFrame,
     grain: str = "month_week",
@@ -76,7 +91,7 @@ def clv_projection(
     spark = tx.sparkSession
     panel = sequenced_panel(tx, grain)
     # The split stores the labelled panel (with its tags) before the fit.
-    labelled = train_test_split(label_churn(panel, semantics, grain=grain), ratio, seed, ("custKey", *panel_keys(grain)))
+    labelled = split_panel(panel, grain, semantics, seed, ratio)
 
     fitted = fit_churn_model(labelled.filter(F.col("is_train") == 1))
     path = model_path or os.path.join(run_dir(spark, "churn_model"), "model")
@@ -85,7 +100,7 @@ def clv_projection(
 
     test = labelled.filter(F.col("is_train") == 0)
     test_scores = classify_churn(predict_churn(saved, test), TEST_THRESHOLD)
-    scored = rescale_alive(classify_churn(predict_churn(saved, labelled), PANEL_THRESHOLD))
+    scored = scored_panel(labelled, saved)
     finals = final_scores(scored, semantics, grain)
     lifetimes = customer_lifetimes(labelled, semantics)
     # Lifetimes and final rows in one aggregate over the scored panel; the
@@ -102,7 +117,7 @@ def score_with_saved_model(
     model = ChurnModel.load(model_path)
     # Rescaling passes over the scores twice.
     labelled = stored(labelled_panel(tx, grain, semantics), "labelled_panel")
-    return rescale_alive(classify_churn(predict_churn(model, labelled), PANEL_THRESHOLD))
+    return scored_panel(labelled, model)
 
 
 CLV_COLUMNS = (

@@ -12,8 +12,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from custlife.config import run_dir, stored, table_dir
-from custlife.operators import churn, cohorts, distributions, explore, lifetimes, panel, quantiles, sampling, value
-from custlife.plans import ingest, line_churn, projection
+from custlife.operators import (
+    acquisition,
+    churn,
+    cohorts,
+    distributions,
+    evaluation,
+    explore,
+    lifetimes,
+    movement,
+    panel,
+    quantiles,
+    ranks,
+    sampling,
+    value,
+)
+from custlife.plans import backtest, ingest, line_churn, projection, refresh
 from custlife.sources.tables import TRANSACTION_COLUMNS, read_table, transactions
 
 SEED = 42
@@ -308,6 +322,21 @@ def cohort_retention(spark, data_dir):
     return cohorts.cohort_retention(panel.resample_monthly(_tx(spark, data_dir)))
 
 
+def churn_horizon_check(spark, data_dir):
+    """For each horizon: customers idle for longer, and how many of them came back."""
+    return movement.horizon_check(panel.resample_monthly(_tx(spark, data_dir)))
+
+
+def customer_base_movement(spark, data_dir):
+    """Month by month, how many customers joined, came back and lapsed."""
+    return movement.base_movement(panel.resample_monthly(_tx(spark, data_dir)))
+
+
+def rfm_segments(spark, data_dir):
+    """Every customer's recency, frequency and money, each scored from 1 to 5 by rank."""
+    return ranks.rfm_scores(lifetimes.customer_lifetimes(_seq(spark, data_dir), "corrected"))
+
+
 # Value formula
 
 
@@ -456,6 +485,43 @@ def score_histograms(spark, data_dir):
     )
 
 
+def churn_model_evaluation(spark, data_dir):
+    """How well the churn model ranks and classifies the held-out panel rows, at both thresholds."""
+    scores = stored(_projection(spark, data_dir).test_scores.select("yhat", "churned"), "test_scores")
+    return evaluation.evaluate_scores(scores, ("0.020", "0.023"))
+
+
+def clv_backtest(spark, data_dir, cutoff="2018-01-01"):
+    """Values projected as of a date against the spending of the next twelve months.
+
+    Also writes the report by decile of expected value beside the customers.
+    """
+    path = run_dir(spark, "clv_backtest")
+    backtest.backtest(_tx(spark, data_dir), cutoff).write.parquet(f"{path}/customers")
+    customers = spark.read.parquet(f"{path}/customers")
+    backtest.decile_report(customers).write.parquet(f"{path}/deciles")
+    return customers
+
+
+def refresh_customer_value(spark, data_dir):
+    """Every customer's value after the new feed deliveries, by a churn model fitted before them."""
+    store = run_dir(spark, "churn_models")
+    refresh.fit_and_publish(_tx(spark, data_dir), store)
+    return refresh.refresh_customer_value(_tx(spark, data_dir), ingest_transaction_feed(spark, data_dir), store)
+
+
+def value_by_acquisition(spark, data_dir):
+    """Churn, past spend and projected value by the order type of the first purchase."""
+    return acquisition.value_by_acquisition(_tx(spark, data_dir), _projection(spark, data_dir).clv)
+
+
+def winback_targets(spark, data_dir, list_name="winback_trial"):
+    """Customers overdue for a purchase and not yet on the list, most valuable first."""
+    stats = lifetimes.interpurchase_stats(_seq(spark, data_dir), "corrected")
+    listed = read_table(spark, data_dir, "cust_lists").filter(F.col("list_name") == list_name)
+    return acquisition.winback_targets(stats, lifetimes.interpurchase_bands(stats), _projection(spark, data_dir).clv, listed)
+
+
 def line_churn_model(spark, data_dir):
     """The line-grain churn job: scored held-out lines."""
     return line_churn.line_churn_model(_tx(spark, data_dir))

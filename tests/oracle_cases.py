@@ -1,11 +1,14 @@
 """Queries paired with the DuckDB SQL that states their result."""
 
-from custlife.operators import cohorts, explore, lifetimes, panel, sampling, value
+from custlife.operators import cohorts, explore, lifetimes, movement, panel, ranks, sampling, value
 from custlife.plans import ingest
 from custlife.plans import queries as Q
 
 CASES = {
     "cohort_retention": (Q.cohort_retention, cohorts.COHORT_RETENTION_SQL),
+    "churn_horizon_check": (Q.churn_horizon_check, movement.CHURN_HORIZON_SQL),
+    "customer_base_movement": (Q.customer_base_movement, movement.BASE_MOVEMENT_SQL),
+    "rfm_segments": (Q.rfm_segments, ranks.RFM_SEGMENTS_SQL),
     "customer_count": (Q.customer_count, explore.CUSTOMER_COUNT_SQL),
     "top_skus": (Q.top_skus, explore.TOP_SKUS_SQL),
     "top_products_by_count": (Q.top_products_by_count, explore.TOP_PRODUCTS_BY_COUNT_SQL),
