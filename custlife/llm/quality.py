@@ -74,8 +74,9 @@ def ngram_counts(docs: DataFrame) -> DataFrame:
 def only_listed(docs: DataFrame, ids: DataFrame) -> DataFrame:
     """The rows of ``docs`` whose ``doc_id`` is in ``ids``, without shuffling most others.
 
-    A bitmap of hashed ids, cut into parts of a fixed size, goes to every task;
-    the few other rows that pass it are left out by the join.
+    ``ids`` has no row twice.  A bitmap of hashed ids, cut into parts of a fixed
+    size, goes to every task; the few other rows that pass it are left out by
+    the join.  That is an inner join, as Spark would run a semi-join first.
     """
     place = F.pmod(F.xxhash64("doc_id"), F.lit(FILTER_BITS)) + 1
     part, bit = F.bitmap_bucket_number(place), F.bitmap_bit_position(place)
@@ -83,7 +84,7 @@ def only_listed(docs: DataFrame, ids: DataFrame) -> DataFrame:
     near = docs.join(F.broadcast(bitmap), part == F.col("__part"))
     byte = F.conv(F.hex(F.substring("__bits", F.floor(bit / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
     near = near.filter(F.getbit(byte, (bit % 8).cast("int")) == 1).select(*docs.columns)
-    return near.join(ids.hint("merge"), "doc_id", "left_semi")
+    return near.join(ids.hint("merge"), "doc_id")
 
 
 def log_ratios(corpus: DataFrame, trusted: DataFrame) -> np.ndarray:
