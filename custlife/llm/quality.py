@@ -26,6 +26,8 @@ from custlife.sources.tables import read_table
 #: Bytes in an n-gram, and the number of buckets they are hashed into.
 NGRAM_BYTES = 4
 BUCKETS = 1 << 16
+#: Arrays that the counts of all buckets are split into on their way.
+PARTS = 64
 #: Bits of the filter that keeps texts of other than trusted documents from the shuffle.
 FILTER_BITS = 1 << 25
 #: The corpus distribution counts in the trusted one as this share of its n-grams.
@@ -59,16 +61,30 @@ def grams(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]
 
 
 def ngram_counts(docs: DataFrame) -> DataFrame:
-    """``bucket`` and ``n``, the n-grams of all texts that fall into it."""
+    """``part`` and ``counts``: the n-grams of all texts by bucket, in ``PARTS`` arrays.
+
+    Every task adds up its texts, and the arrays of all tasks meet by part.
+    """
+    form = "part int, counts array<long>"
+
+    def rows(totals):
+        for part, total in totals:
+            yield pa.RecordBatch.from_pydict({"part": pa.array([part], pa.int32()), "counts": pa.array([total])})
 
     def count(batches):
         total = np.zeros(BUCKETS, np.int64)
         for batch in W.runs(batches):
             total += np.bincount(grams(*W.text_bytes(batch.column("text")))[0], minlength=BUCKETS)
-        found = np.flatnonzero(total)
-        yield pa.RecordBatch.from_pydict({"bucket": found.astype(np.int32), "n": total[found]})
+        yield from rows((part, counts) for part, counts in enumerate(total.reshape(PARTS, -1)) if counts.any())
+
+    def add(batches):
+        totals = {}
+        for batch in batches:
+            for part, counts in zip(batch.column("part").to_pylist(), batch.column("counts")):
+                totals[part] = totals.get(part, 0) + counts.values.to_numpy()
+        yield from rows(totals.items())
 
-    return docs.select("text").mapInArrow(count, "bucket int, n long").groupBy("bucket").agg(F.sum("n").alias("n"))
+    return docs.select("text").mapInArrow(count, form).repartition("part").mapInArrow(add, form)
 
 
 def only_listed(docs: DataFrame, ids: DataFrame) -> DataFrame:
@@ -90,13 +106,14 @@ def only_listed(docs: DataFrame, ids: DataFrame) -> DataFrame:
 def log_ratios(corpus: DataFrame, trusted: DataFrame) -> np.ndarray:
     """``log(p_trusted / p_corpus)`` by bucket; zero where the corpus or the trusted part has nothing.
 
-    Both have at most ``BUCKETS`` rows, so they fit the driver at any corpus size.
+    Both have ``BUCKETS`` numbers, so they fit the driver at any corpus size.
     """
 
     def counts(table):
-        rows, total = table.toPandas(), np.zeros(BUCKETS)
-        total[rows["bucket"]] = rows["n"]
-        return total
+        total = np.zeros((PARTS, BUCKETS // PARTS))
+        for row in table.collect():
+            total[row["part"]] = row["counts"]
+        return total.ravel()
 
     part = counts(trusted)
     if not part.sum():
