@@ -1,18 +1,23 @@
 """Packing documents into fixed-length token sequences by harmonic classes.
 
-The capacity C is split into reciprocal classes C, C/2, C/4, ... down to
-``SMALLEST``.  A document is cut into pieces that each fill a place of one
-class exactly, largest first, and a sequence of class C/k takes k of them.
-What is left of a document, shorter than ``SMALLEST``, belongs to the last
-class, whose pieces are laid end to end and cut where a sequence is full.
-
-Each task fills sequences of its own from the rows it reads, with no shuffle
-and no more memory than one open sequence for each class.  The sequences that
-are open at its end are closed at powers of two, which need no padding.
+A document of more than C/(k+1) and at most C/k tokens, for the capacity C,
+belongs to class k, and a sequence of that class takes k of them whole.  Classes
+go down to documents of ``SMALLEST`` tokens.  What k documents leave free is
+filled from documents that are longer than a sequence, which have to be cut
+anyway, and from those shorter than ``SMALLEST``.  So most documents stay whole
+and no sequence is padded on the way.
+
+Each task fills sequences of its own from the rows it reads, with no shuffle.
+It holds at most one open sequence for each class, ``WAITING`` sequences that
+wait to be filled, and the long document it cuts.  At its end the emptiest
+sequences are taken apart to fill the others, and the last tokens go into
+sequences whose length is a power of two, which need no padding.
 """
 
 from __future__ import annotations
 
+from collections import deque
+
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
@@ -25,39 +30,65 @@ from custlife.llm.tokens import encoder, tokenizer_file
 
 CAPACITY = 2048
 SMALLEST = 64
+#: Sequences with all their documents that may wait to be filled; beyond them the next document is cut.
+WAITING = 256
 END_OF_DOCUMENT = 1
 PIECES = "start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
 
 
 class _Sequences:
-    """The open sequences of one task.  A piece is (document's row, start, ids)."""
+    """The open sequences of one task.  A piece is (document's row, start, ids, tokens of the document)."""
 
     def __init__(self, capacity: int, smallest: int, first_id: int):
         self.capacity, self.smallest, self.next_id = capacity, smallest, first_id
         self.open: dict[int, list] = {}
+        self.waiting: list[tuple[int, list]] = []
+        self.filling: deque[tuple] = deque()
         self.placed: list[tuple] = []
 
     def add(self, row, ids: np.ndarray) -> None:
-        at, size = 0, self.capacity
-        while len(ids) - at >= self.smallest:
-            while size > len(ids) - at:
-                size //= 2
-            pieces = self.open.setdefault(size, [])
-            pieces.append((row, at, ids[at : at + size], len(ids)))
-            at += size
-            if len(pieces) * size == self.capacity:
-                self._close(self.open.pop(size))
-        if at < len(ids):
-            self._add_last(row, at, ids)
-
-    def _add_last(self, row, at: int, ids: np.ndarray) -> None:
-        pieces = self.open.setdefault(0, [])
-        room = self.capacity - sum(len(p[2]) for p in pieces)
-        pieces.append((row, at, ids[at : at + room], len(ids)))
-        if len(ids) - at >= room:
-            self._close(self.open.pop(0))
-            if len(ids) - at > room:
-                self._add_last(row, at + room, ids)
+        document = (row, 0, ids, len(ids))
+        if not self.smallest <= len(ids) <= self.capacity or len(self.waiting) >= WAITING:
+            self._fill_from(document)
+            return
+        k = self.capacity // len(ids)
+        pieces = self.open.setdefault(k, [])
+        pieces.append(document)
+        if len(pieces) == k:
+            self._wait(self.open.pop(k))
+
+    def _wait(self, pieces: list) -> None:
+        """Fill a sequence that has all its documents, or let it wait for something to fill it."""
+        room = self._filled(pieces, self.capacity - sum(len(p[2]) for p in pieces))
+        if room:
+            self.waiting.append((room, pieces))
+        else:
+            self._close(pieces)
+
+    def _filled(self, pieces: list, room: int) -> int:
+        """Put what there is for filling into ``room`` and return what stays free."""
+        while room and self.filling:
+            row, start, ids, total = self.filling.popleft()
+            pieces.append((row, start, ids[:room], total))
+            if len(ids) > room:
+                self.filling.appendleft((row, start + room, ids[room:], total))
+            room -= len(pieces[-1][2])
+        return room
+
+    def _fill_from(self, document: tuple) -> None:
+        self.filling.append(document)
+        while self.waiting and self.filling:
+            room, pieces = self.waiting.pop()
+            room = self._filled(pieces, room)
+            if room:
+                self.waiting.append((room, pieces))
+            else:
+                self._close(pieces)
+        # Nothing waits: keep less than two sequences for the next ones.
+        while sum(len(p[2]) for p in self.filling) >= 2 * self.capacity:
+            pieces = []
+            self._filled(pieces, self.capacity)
+            self._close(pieces)
 
     def _close(self, pieces: list) -> None:
         offset = 0
@@ -67,23 +98,27 @@ class _Sequences:
         self.next_id += 1
 
     def finish(self) -> None:
-        """Close what is open, largest pieces first, in sequences that are full or a power of two long."""
-        rest = [p for size in sorted(self.open, reverse=True) for p in self.open[size]]
-        self.open = {}
-        left = sum(len(p[2]) for p in rest)
+        """Close what is open: the fullest sequences are filled from the emptiest."""
+        rest = self.waiting + [(self.capacity - sum(len(p[2]) for p in pieces), pieces) for pieces in self.open.values()]
+        rest = deque(sorted(rest, key=lambda r: r[0]))
+        self.open, self.waiting = {}, []
         while rest:
-            room = min(self.capacity, 1 << (left.bit_length() - 1))
-            left -= room
-            pieces = []
+            room, pieces = rest.popleft()
             while room:
-                row, start, ids, total = rest[0]
-                pieces.append((row, start, ids[:room], total))
-                if len(ids) > room:
-                    rest[0] = (row, start + room, ids[room:], total)
-                else:
-                    rest.pop(0)
-                room -= len(pieces[-1][2])
+                if not self.filling and not rest:
+                    self.filling.extend(pieces)
+                    break
+                if not self.filling:
+                    self.filling.extend(rest.pop()[1])
+                room = self._filled(pieces, room)
+            else:
+                self._close(pieces)
+        left = sum(len(p[2]) for p in self.filling)
+        while left:
+            size, pieces = min(self.capacity, 1 << (left.bit_length() - 1)), []
+            self._filled(pieces, size)
             self._close(pieces)
+            left -= size
 
     def take(self) -> list[tuple]:
         placed, self.placed = self.placed, []
@@ -98,7 +133,7 @@ def pack(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, smallest: in
     unsigned 32-bit integers.  Every document ends with ``END_OF_DOCUMENT``, so
     an empty or null text is one token.  Rows that repeat a document are packed
     each by itself.  A sequence holds ``capacity`` tokens or a power of two, so
-    nothing is padded.  ``capacity`` and ``smallest`` are powers of two.
+    nothing is padded.  ``capacity`` is a power of two.
 
     ``docs`` should be a stored table: a task that is run again then reads the
     same rows and makes the same sequences.

@@ -20,7 +20,7 @@ _PRINTABLE = [*range(33, 127), *range(161, 173), *range(174, 256)]
 _BYTES = {chr(b): b for b in _PRINTABLE} | {chr(256 + i): b for i, b in enumerate(sorted(set(range(256)) - set(_PRINTABLE)))}
 #: A run of so many blanks may be too long for the pattern matcher of ``tiktoken``; ``tokenizers`` takes such texts.
 LONG_BLANK = 100_000
-_LONG_BLANK = re.compile(rf"(?<!\s)\s{{{LONG_BLANK}}}")
+_LONG_BLANK = rf"(?<!\s)\s{{{LONG_BLANK}}}"
 _encoders = {}
 
 
@@ -38,12 +38,18 @@ def _vocabulary(path: str) -> tuple[dict[str, int], dict[str, int]]:
 
 
 class Encoder:
-    """Encodes texts to little-endian unsigned 32-bit ids.  Names of special tokens in a text are ordinary text."""
+    """Encodes texts to little-endian unsigned 32-bit ids, the same as ``tokenizers`` gives.
+
+    The name of a special token in a text, like an end-of-text mark, is that token.
+    """
 
     def __init__(self, path: str):
         import tiktoken
 
-        ranks = {bytes(_BYTES[c] for c in token): i for token, i in _vocabulary(path)[0].items()}
+        ordinary, special = _vocabulary(path)
+        ranks = {bytes(_BYTES[c] for c in token): i for token, i in ordinary.items()}
+        # Texts that need another library: a run of blanks too long for this one, or a special token.
+        self._rare = re.compile("|".join([_LONG_BLANK, *map(re.escape, special)]))
         self._fast = tiktoken.Encoding(os.path.basename(path), pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
         self._path = path
 
@@ -52,13 +58,11 @@ class Encoder:
         return [np.array(self._ids(t), "<u4").tobytes() for t in texts]
 
     def _ids(self, text: str) -> list[int]:
-        if len(text) < LONG_BLANK or not _LONG_BLANK.search(text):
+        if not self._rare.search(text):
             return self._fast.encode_ordinary(text)
         from tokenizers import Tokenizer
 
-        slow = Tokenizer.from_file(self._path)
-        slow.encode_special_tokens = True
-        return slow.encode(text, add_special_tokens=False).ids
+        return Tokenizer.from_file(self._path).encode(text, add_special_tokens=False).ids
 
 
 def encoder(path: str) -> Encoder:
