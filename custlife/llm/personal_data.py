@@ -243,10 +243,11 @@ def labelled_windows(contexts: list[str], n: int, seed: int = 0) -> tuple[np.nda
 
 def train(docs: DataFrame, texts: int = TRAINING_TEXTS, windows: int = TRAINING_WINDOWS, seed: int = 0) -> Tagger:
     """A tagger trained on spans written into stretches of ``texts`` documents, chosen by a hash of their text."""
-    chosen = docs.select("text").filter(F.length("text") > 0).orderBy(F.xxhash64("text", F.lit(seed)), "text").limit(texts)
     place = F.pmod(F.xxhash64("text"), F.length("text")).cast("int") + 1
-    stretch = F.regexp_replace(F.substring("text", place, F.lit(2 * WINDOW)), "[0-9@]", "")
-    contexts = [r[0] for r in chosen.select(stretch).collect()]
+    stretch = F.regexp_replace(F.substring("text", place, F.lit(2 * WINDOW)), "[0-9@]", "").alias("stretch")
+    # Only stretches travel: every task sends its first ones to the driver.
+    found = docs.filter(F.length("text") > 0).select(F.xxhash64("text", F.lit(seed)).alias("order"), stretch)
+    contexts = [r["stretch"] for r in found.orderBy("order", "stretch").limit(texts).collect()]
     return Tagger(1 + 2 * len(TAGGED_KINDS), seed).fit(*labelled_windows(contexts, windows, seed), seed=seed)
 
 
