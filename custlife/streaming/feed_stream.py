@@ -10,15 +10,13 @@ delivery, in one micro-batch or several) and hands each micro-batch to
 2. parses and validates the lines exactly like the batch ingest and
    appends valid lines to ``transactions`` and rejected ones to
    ``quarantine``;
-3. writes the batch's per ``(custKey, ymo, week)`` partial sums of dated
-   lines to ``panel_deltas``, then rebuilds the ``panel`` (month-week) and
-   ``monthly`` partitions of the months the batch touched - a late line
-   updates its own month however late it lands;
-4. refreshes ``churn_flags``, the per-customer activity span and
-   pseudo-churn flag, where months are renumbered when a new month appears.
-
-Restart safety.  Every table is written under a ``batch_id=N`` partition
-(or rebuilt from such partitions) with overwrite, so replaying batch ``N``
+3. adds the dated lines to the ``panel`` (month-week) and ``monthly`` tables of
+   their months - a late line updates its own month however late it lands -
+   and to the customers' activity, from which churn flags are read
+   (:mod:`custlife.streaming.current_tables`).
+
+Restart safety.  Every table is written under a ``batch_id=N`` partition, or
+beside the version of batch ``N - 1``, with overwrite, so replaying batch ``N``
 after a failure rewrites the same rows instead of adding them, and the
 ledger is read only for batches before ``N``.  Structured Streaming's
 checkpoint records which files make up each batch, so a replay sees the same
@@ -35,10 +33,11 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from custlife.functions.columns import parse_date_key_col, week_of_year_col
+from custlife.functions.columns import parse_date_key_col
 from custlife.operators.lifetimes import HORIZON
 from custlife.sources.feed import FEED_SCHEMA, parse_lines
 from custlife.sources.tables import TRANSACTION_COLUMNS
+from custlife.streaming import current_tables as current
 
 
 @dataclass(frozen=True)
@@ -70,21 +69,23 @@ class FeedTables:
     def waiting(self) -> str:
         return self.path("waiting")
 
-    @property
-    def panel_deltas(self) -> str:
-        return self.path("panel_deltas")
+    def last_batch(self, spark: SparkSession) -> int:
+        """The last batch that is written whole; -1 before the first."""
+        ledger = _read_or_none(spark, self.ledger)
+        last = ledger.agg(F.max("batch_id")).first()[0] if ledger is not None else None
+        return -1 if last is None else last
 
-    @property
-    def panel(self) -> str:
-        return self.path("panel")
+    def read_panel(self, spark: SparkSession) -> DataFrame:
+        """Spend and lines by customer, month and week."""
+        return current.read_months(spark, self.root, "panel", current.current_slots(spark, self.root, self.last_batch(spark)))
 
-    @property
-    def monthly(self) -> str:
-        return self.path("monthly")
+    def read_monthly(self, spark: SparkSession) -> DataFrame:
+        """Spend and lines by customer and month."""
+        return current.read_months(spark, self.root, "monthly", current.current_slots(spark, self.root, self.last_batch(spark)))
 
-    @property
-    def churn_flags(self) -> str:
-        return self.path("churn_flags")
+    def read_churn_flags(self, spark: SparkSession, horizon: int = HORIZON) -> DataFrame:
+        """Activity span and pseudo-churn flag by customer."""
+        return current.churn_flags(current.read_activity(spark, self.root, self.last_batch(spark)), horizon)
 
 
 def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
@@ -98,15 +99,6 @@ def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(os.path.join(path, f"batch_id={batch_id}"))
 
 
-def _overwrite_months(df: DataFrame, path: str) -> None:
-    (
-        df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("ymo")
-        .parquet(path)
-    )
-
-
 DERIVED = ("panel", "monthly", "churn_flags")
 
 
@@ -116,8 +108,6 @@ def _closure(maintain) -> set:
     unknown = want - set(DERIVED)
     if unknown:
         raise ValueError(f"unknown tables {sorted(unknown)}; choose from {DERIVED}")
-    if "churn_flags" in want:
-        want.add("monthly")
     if "monthly" in want:
         want.add("panel")
     return want
@@ -128,12 +118,12 @@ class FeedSink:
 
     ``maintain`` names the derived tables to keep current besides the
     transactions, quarantine and ledger: ``panel`` (month-week),
-    ``monthly`` and ``churn_flags``.
+    ``monthly`` and ``churn_flags``.  They build on earlier batches, so choose
+    them before the first one.
     """
 
-    def __init__(self, tables: FeedTables, horizon: int = HORIZON, maintain=DERIVED):
+    def __init__(self, tables: FeedTables, maintain=DERIVED):
         self.tables = tables
-        self.horizon = horizon
         self.maintain = _closure(maintain)
 
     def accepted_lines(self, batch: DataFrame, batch_id: int) -> tuple[DataFrame, DataFrame]:
@@ -179,7 +169,6 @@ class FeedSink:
         return lines.join(files, "feed_file", "left_semi").select(lines.columns).unionByName(earlier.select(lines.columns))
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
         t = self.tables
         batch = batch.select("feed_file", "line_no", "line", "arrived_at").persist(StorageLevel.MEMORY_AND_DISK)
         deliveries, lines = self.accepted_lines(batch, batch_id)
@@ -190,87 +179,17 @@ class FeedSink:
         _write_batch(parsed.filter(F.col("reason").isNotNull()).select("feed_file", "line_no", "line", "reason"),
                      t.quarantine, batch_id)
 
+        dated = valid.withColumn("date", parse_date_key_col("dtKey")).filter(F.col("date").isNotNull())
         if "panel" in self.maintain:
-            self.merge_panel(valid, batch_id)
+            current.merge_months(dated, t.root, batch_id, "monthly" in self.maintain)
         if "churn_flags" in self.maintain:
-            self.write_churn_flags(spark)
+            current.add_activity(dated, t.root, batch_id)
 
         _write_batch(deliveries, t.ledger, batch_id)
         parsed.unpersist()
         deliveries.unpersist()
         batch.unpersist()
 
-    def merge_panel(self, valid: DataFrame, batch_id: int) -> None:
-        """Writes the batch's panel deltas and rebuilds the months it touched."""
-        spark = valid.sparkSession
-        t = self.tables
-        dated = valid.withColumn("date", parse_date_key_col("dtKey")).filter(F.col("date").isNotNull())
-        delta = dated.groupBy(
-            "custKey", F.trunc("date", "month").alias("ymo"), week_of_year_col("date").alias("week")
-        ).agg(F.sum("gross").cast("decimal(28,2)").alias("gross"), F.count(F.lit(1)).alias("num_sku"))
-        delta = delta.withColumn("batch_id", F.lit(batch_id))
-        (
-            delta.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("ymo", "batch_id")
-            .parquet(t.panel_deltas)
-        )
-        # The months a batch touches are few (recent sales and late lines), so
-        # this list is small and drives partition pruning below.
-        written = _read_or_none(spark, t.panel_deltas)
-        touched = []
-        if written is not None:
-            mine = written.filter(F.col("batch_id") == batch_id).select("ymo").distinct()
-            touched = [r["ymo"] for r in mine.collect()]
-        if touched:
-            self.upsert_months(spark, touched, batch_id)
-
-    def upsert_months(self, spark: SparkSession, months: list, batch_id: int) -> None:
-        """Rebuilds the panel and monthly partitions of ``months`` from the deltas."""
-        t = self.tables
-        deltas = spark.read.parquet(t.panel_deltas).filter(
-            F.col("ymo").isin(months) & (F.col("batch_id") <= batch_id)
-        )
-        panel = deltas.groupBy("custKey", "ymo", "week").agg(
-            F.sum("gross").cast("decimal(28,2)").alias("gross"), F.sum("num_sku").cast("bigint").alias("num_sku")
-        )
-        _overwrite_months(panel.select("custKey", "week", "gross", "num_sku", "ymo"), t.panel)
-        if "monthly" not in self.maintain:
-            return
-        monthly = spark.read.parquet(t.panel).filter(F.col("ymo").isin(months)).groupBy("custKey", "ymo").agg(
-            F.sum("gross").cast("decimal(28,2)").alias("gross"), F.sum("num_sku").cast("bigint").alias("num_sku")
-        )
-        _overwrite_months(monthly.select("custKey", "gross", "num_sku", "ymo"), t.monthly)
-
-    def write_churn_flags(self, spark: SparkSession) -> None:
-        """Per customer: span on the current month index, active months, churn flag."""
-        monthly = _read_or_none(spark, self.tables.monthly)
-        if monthly is None:
-            return
-        churn_flags(monthly, self.horizon).write.mode("overwrite").parquet(self.tables.churn_flags)
-
-
-def churn_flags(monthly: DataFrame, horizon: int = HORIZON) -> DataFrame:
-    """Activity span and pseudo-churn flag per customer from a monthly panel.
-
-    ``j`` numbers the months present in the panel, so a new month renumbers
-    every later month.  The month table is tiny and broadcast.
-    """
-    months = monthly.select("ymo").distinct()
-    months = months.withColumn("j", F.row_number().over(Window.orderBy("ymo")).cast("int"))
-    m = monthly.select("custKey", "ymo").join(F.broadcast(months), "ymo")
-    per = m.groupBy("custKey").agg(
-        F.min("j").cast("int").alias("firstdate"),
-        F.max("j").cast("int").alias("lastdate"),
-        F.count(F.lit(1)).alias("npurchases"),
-    )
-    today = months.agg(F.max("j").alias("__today"))
-    out = per.crossJoin(F.broadcast(today))
-    cp = (F.col("__today") - F.col("lastdate")).cast("int")
-    return out.select(
-        "custKey", "firstdate", "lastdate", "npurchases", cp.alias("currentperiod"), (cp > horizon).cast("int").alias("churned")
-    )
-
 
 def feed_stream_reader(spark: SparkSession, landing: str, max_files_per_trigger: int = 100) -> DataFrame:
     """A streaming DataFrame of the feed lines landed as Parquet under ``landing``."""

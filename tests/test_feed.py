@@ -100,10 +100,10 @@ def test_stream_matches_batch_across_restart_and_redelivery(spark, scratch_dir):
     got = sorted(tuple(r) for r in spark.read.parquet(tables.transactions).drop("batch_id").collect())
     batch = ingest.valid_transactions(ingest.parse_feed(spark.createDataFrame(rows, schema)))
     assert got == sorted(tuple(r) for r in batch.collect())
-    monthly = {(r.custKey, str(r.ymo)): (float(r.gross), r.num_sku) for r in spark.read.parquet(tables.monthly).collect()}
+    monthly = {(r.custKey, str(r.ymo)): (float(r.gross), r.num_sku) for r in tables.read_monthly(spark).collect()}
     assert monthly == {(11, "2017-03-01"): (10.5, 1), (12, "2017-03-01"): (-4.25, 1), (None, "2017-03-01"): (8.0, 1),
                        (21, "2017-03-01"): (30.0, 1)}
-    flags = {r.custKey: (r.firstdate, r.lastdate, r.npurchases, r.churned) for r in spark.read.parquet(tables.churn_flags).collect()}
+    flags = {r.custKey: (r.firstdate, r.lastdate, r.npurchases, r.churned) for r in tables.read_churn_flags(spark).collect()}
     assert flags == {11: (1, 1, 1, 0), 12: (1, 1, 1, 0), None: (1, 1, 1, 0), 21: (1, 1, 1, 0)}
 
 
