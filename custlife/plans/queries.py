@@ -22,6 +22,7 @@ from custlife.operators import (
     lifetimes,
     movement,
     panel,
+    periods,
     quantiles,
     ranks,
     sampling,
@@ -515,6 +516,11 @@ def value_by_acquisition(spark, data_dir):
     return acquisition.value_by_acquisition(_tx(spark, data_dir), _projection(spark, data_dir).clv)
 
 
+def customers_in_period(spark, data_dir):
+    """Distinct customers of every run of months by order type, from stored monthly summaries."""
+    return periods.customers_in_period(stored(periods.monthly_customers(_tx(spark, data_dir)), "monthly_customers"))
+
+
 def winback_targets(spark, data_dir, list_name="winback_trial"):
     """Customers overdue for a purchase and not yet on the list, most valuable first."""
     stats = lifetimes.interpurchase_stats(_seq(spark, data_dir), "corrected")
