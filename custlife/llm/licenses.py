@@ -7,6 +7,8 @@ words.  The notices' words are ordered by how rare they are in the whole corpus.
 A block that matches must hold one of the few rarest words of the notice (prefix
 filter) and, from its first word of the notice on, enough of them (length and
 positional filter), so hardly any block is compared in full, and no match is missed.
+Words that tell a license from its relatives, such as its version, must all be there,
+in the notice's order: version 2 of a license is not its version 3.
 
 Notices are a fixed, small library; each task compares its own texts with it.
 """
@@ -76,10 +78,14 @@ def word_counts(docs: DataFrame, vocabulary: list[int]) -> dict[int, int]:
 
 
 class Notice(NamedTuple):
-    """A notice; its words are numbers in the vocabulary, and ``own`` and ``rare`` are tables over it."""
+    """A notice; its words are numbers in the vocabulary, and ``own`` and ``rare`` are tables over it.
+
+    ``telling`` are those of its words that its label has too.
+    """
 
     label: str
     words: list[int]
+    telling: list[int]
     needed: int
     own: np.ndarray
     rare: np.ndarray
@@ -111,15 +117,17 @@ def matches(notice: Notice, place: np.ndarray, word: np.ndarray, end: np.ndarray
     pairs, size = set(zip(notice.words, notice.words[1:])), len(set(notice.words))
     for i in np.flatnonzero((beyond - here >= notice.needed) & (rare[beyond] > rare[here])):
         at, words = place[i : beyond[i]].tolist(), word[i : beyond[i]].tolist()
-        shared, kept = set(), set()
+        shared, kept, told = set(), set(), 0
         for j, w in enumerate(words):
             if j and w == words[0]:
                 break  # the run from the next word on holds the same words
             if j and at[j] == at[j - 1] + 1:
                 kept.add((words[j - 1], w))
-            if w not in shared:
+            tells = told < len(notice.telling) and w == notice.telling[told]
+            told += tells
+            if w not in shared or tells:
                 shared.add(w)
-                if len(shared) >= notice.needed:
+                if len(shared) >= notice.needed and told == len(notice.telling):
                     fit = (len(kept & pairs) + 1) / (len(pairs) + 1)
                     yield Match(notice, at[0], at[j], frozenset(shared), len(shared) / size, (fit, size))
 
@@ -136,6 +144,7 @@ def covered(match: Match, by_first: dict[int, list[Match]], widest: int) -> bool
 def scan_licenses(docs: DataFrame, notices: tuple = NOTICES, containment: float = CONTAINMENT) -> DataFrame:
     """``doc_id``, word and phrase counts, labels and ``score`` for every row.
 
+    A notice matches only with the words that its label has too, in their order.
     A text has the labels of all notices that match, but for those that only
     match words of a better match, as CC BY does inside CC BY-NC.  ``score`` is
     the largest share of a notice found, 1 with a phrase and 0 without either.  An empty or null text has no words and no labels.  Rows
@@ -152,7 +161,9 @@ def scan_licenses(docs: DataFrame, notices: tuple = NOTICES, containment: float
         rarest_first = sorted(set(hashed_notice), key=lambda w: (counts[w], w))
         needed = max(math.ceil(containment * len(rarest_first) - 1e-9), 1)
         own, rare = np.isin(known, np.array(rarest_first, np.uint64)), np.isin(known, np.array(rarest_first[: len(rarest_first) - needed + 1], np.uint64))
-        library.append(Notice(label, [number[w] for w in hashed_notice], needed, own, rare))
+        in_label = set(_hashed(label))
+        telling = [number[w] for w in hashed_notice if w in in_label]
+        library.append(Notice(label, [number[w] for w in hashed_notice], telling, needed, own, rare))
     widest = SPREAD * max((len(notice.words) for notice in library), default=0)
     phrases = [(np.array(_hashed(p), np.uint64), label) for p, label in PHRASES.items()]
 
