@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from custlife.config import run_dir, stored, table_dir
 from custlife.operators import (
     acquisition,
+    baskets,
     churn,
     cohorts,
     distributions,
@@ -521,6 +522,11 @@ def customers_in_period(spark, data_dir):
     return periods.customers_in_period(stored(periods.monthly_customers(_tx(spark, data_dir)), "monthly_customers"))
 
 
+def products_bought_together(spark, data_dir):
+    """Pairs of product lines on the same day's basket, and how far beyond chance."""
+    return baskets.products_bought_together(stored(baskets.distinct_baskets(_tx(spark, data_dir)), "baskets"))
+
+
 def winback_targets(spark, data_dir, list_name="winback_trial"):
     """Customers overdue for a purchase and not yet on the list, most valuable first."""
     stats = lifetimes.interpurchase_stats(_seq(spark, data_dir), "corrected")

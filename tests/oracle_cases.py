@@ -1,10 +1,11 @@
 """Queries paired with the DuckDB SQL that states their result."""
 
-from custlife.operators import cohorts, explore, lifetimes, movement, panel, ranks, sampling, value
+from custlife.operators import baskets, cohorts, explore, lifetimes, movement, panel, ranks, sampling, value
 from custlife.plans import ingest
 from custlife.plans import queries as Q
 
 CASES = {
+    "products_bought_together": (Q.products_bought_together, baskets.PRODUCTS_BOUGHT_TOGETHER_SQL),
     "cohort_retention": (Q.cohort_retention, cohorts.COHORT_RETENTION_SQL),
     "churn_horizon_check": (Q.churn_horizon_check, movement.CHURN_HORIZON_SQL),
     "customer_base_movement": (Q.customer_base_movement, movement.BASE_MOVEMENT_SQL),
