@@ -18,6 +18,7 @@ from custlife.operators import (
     churn,
     cohorts,
     distributions,
+    early_warning,
     evaluation,
     explore,
     lifetimes,
@@ -527,6 +528,11 @@ def products_bought_together(spark, data_dir):
     return baskets.products_bought_together(stored(baskets.distinct_baskets(_tx(spark, data_dir)), "baskets"))
 
 
+def churn_early_warning(spark, data_dir):
+    """Customers not yet silent, with their risk of buying nothing in the next eight months."""
+    return early_warning.early_warning(stored(early_warning.snapshots(_tx(spark, data_dir)), "snapshots"))
+
+
 def winback_targets(spark, data_dir, list_name="winback_trial"):
     """Customers overdue for a purchase and not yet on the list, most valuable first."""
     stats = lifetimes.interpurchase_stats(_seq(spark, data_dir), "corrected")
