@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from custlife.operators.panel import calendar_columns, parse_date_key
-from custlife.sources.feed import earliest_deliveries, first_delivery_lines, parse_lines
+from custlife.sources.feed import earliest_deliveries, first_delivery_headers, first_delivery_lines, parse_lines
 from custlife.sources.tables import TRANSACTION_COLUMNS
 
 TRANSACTION_KEYS = ("feed_file", "line_no")
@@ -22,7 +22,7 @@ TRANSACTION_KEYS = ("feed_file", "line_no")
 
 def parse_feed(feed: DataFrame) -> DataFrame:
     """Parsed data lines of the earliest delivery of every file (valid and invalid)."""
-    return parse_lines(first_delivery_lines(feed.select("feed_file", "line_no", "line", "arrived_at")))
+    return parse_lines(feed, headers=first_delivery_headers(feed))
 
 
 def valid_transactions(parsed: DataFrame) -> DataFrame:
@@ -84,7 +84,9 @@ def run_feed_ingest(feed: DataFrame, out_dir: str) -> dict[str, str]:
     """
     spark = feed.sparkSession
     paths = {n: os.path.join(out_dir, n) for n in ("parsed", "transactions", "quarantine", "audit")}
-    parse_feed(feed).write.mode("overwrite").parquet(paths["parsed"])
+    # Of valid lines the text is not needed again.
+    staged = parse_feed(feed).withColumn("line", F.when(F.col("reason").isNotNull(), F.col("line")))
+    staged.write.mode("overwrite").parquet(paths["parsed"])
     parsed = spark.read.parquet(paths["parsed"])
     valid_transactions(parsed).write.mode("overwrite").parquet(paths["transactions"])
     quarantined_lines(parsed).write.mode("overwrite").parquet(paths["quarantine"])

@@ -16,13 +16,16 @@ A file can be delivered more than once under the same name with the same
 lines; only the earliest delivery counts.
 
 All parsing is Catalyst expressions (``split``, ``array_position``,
-``try_element_at``, regular expressions and ``try_cast``); the header of each
-file is a one-row-per-file table joined to its lines.
+``try_element_at``, regular expressions and ``try_cast``).  Each file's header
+says where its fields are; this table with one row per file is joined to the
+lines, which are split only after that join.
 """
 
 from __future__ import annotations
 
 import re
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -74,103 +77,88 @@ def earliest_deliveries(feed: DataFrame) -> DataFrame:
 def first_delivery_lines(feed: DataFrame) -> DataFrame:
     """The lines of each file's earliest delivery."""
     first = earliest_deliveries(feed).select("feed_file", "arrived_at")
-    return feed.join(first, ["feed_file", "arrived_at"], "left_semi")
+    return feed.join(first.hint("shuffle_hash"), ["feed_file", "arrived_at"], "left_semi")
 
 
-def split_header_and_data(lines: DataFrame, sep: str = "\t") -> tuple[DataFrame, DataFrame]:
-    """The header of each file (trimmed field names) and its non-blank data lines.
+def _fields(line: str, sep: str) -> Column:
+    return F.split(_strip_cr(F.col(line)), re.escape(sep), -1)
 
-    ``lines`` has ``feed_file``, ``line_no`` and ``line`` for one delivery per
-    file.  Data lines get ``text`` (the line without a trailing carriage
-    return) and ``fields``, split on the literal separator ``sep``.
-    """
-    pattern = re.escape(sep)
-    headers = lines.filter(F.col("line_no") == 1).select(
-        "feed_file",
-        F.transform(F.split(_strip_cr(F.col("line")), pattern, -1), lambda x: F.trim(x)).alias("header"),
-    )
-    data = (
-        lines.filter(F.col("line_no") > 1)
-        .withColumn("text", _strip_cr(F.col("line")))
-        .filter(~is_blank("line"))
-        .withColumn("fields", F.split(F.col("text"), pattern, -1))
-    )
-    return headers, data
 
+def file_headers(lines: DataFrame, sep: str = "\t") -> DataFrame:
+    """What the header line of each file says about its fields.
 
-def _raw_field(name: str) -> Column:
-    idx = F.array_position(F.col("header"), name).cast("int")
-    v = F.when(idx > 0, F.trim(F.try_element_at(F.col("fields"), idx)))
-    return F.when(v.isin("NA", ""), F.lit(None).cast("string")).otherwise(v)
-
-
-def _unsigned(raw: Column) -> Column:
-    return F.when(raw.startswith("+") | raw.startswith("-"), F.substring(raw, 2, 1 << 20)).otherwise(raw)
+    Output: the columns of ``lines`` but ``line_no`` and ``line``, ``n_header``,
+    ``extra_fields`` (1 when there are unknown fields) and, for each known
+    field, its place ``__at_<name>`` (NULL when it is missing).
+    """
+    known = F.array(*[F.lit(c) for c in TRANSACTION_COLUMNS])
+    names = F.transform(_fields("line", sep), lambda x: F.trim(x))
+    rows = lines.filter(F.col("line_no") == 1).withColumn("__names", names).drop("line_no", "line")
+    return rows.select(
+        *[c for c in rows.columns if c != "__names"],
+        F.size("__names").alias("n_header"),
+        (F.size(F.array_except("__names", known)) > 0).cast("int").alias("extra_fields"),
+        *[F.nullif(F.array_position("__names", F.lit(c)).cast("int"), F.lit(0)).alias(f"__at_{c}") for c in TRANSACTION_COLUMNS],
+    )
 
 
-def integer_shape(raw: Column) -> Column:
-    """True when ``raw`` is an optionally signed run of decimal digits.
+def first_delivery_headers(feed: DataFrame) -> DataFrame:
+    """``file_headers`` of each file's earliest delivery, with its ``arrived_at``."""
+    first = earliest_deliveries(feed).select("feed_file", "arrived_at")
+    headers = file_headers(feed.select("feed_file", "arrived_at", "line_no", "line"))
+    return headers.join(first, ["feed_file", "arrived_at"], "left_semi")
 
-    Character checks (``translate``) instead of a regular expression: the
-    same answer as ``^[+-]?[0-9]+$`` at a fraction of the cost.
-    """
-    body = _unsigned(raw)
-    return (F.length(body) > 0) & (F.translate(body, "0123456789", "") == "")
 
+def _raw_field(name: str) -> Column:
+    v = F.trim(F.try_element_at("__fields", F.col(f"__at_{name}")))
+    return F.when(~v.isin("NA", ""), v)
 
-def money_shape(raw: Column) -> Column:
-    """True when ``raw`` is an optionally signed decimal with '.' and at most two decimals.
 
-    The same answer as ``^[+-]?[0-9]+(\\.[0-9]{1,2})?$``.
-    """
-    body = _unsigned(raw)
-    rest = F.translate(body, "0123456789", "")
-    dot = F.instr(body, ".")
-    decimals = F.length(body) - dot
-    return (F.length(body) > 0) & (
-        (rest == "") | ((rest == ".") & (dot > 1) & (decimals >= 1) & (decimals <= 2))
-    )
+#: An optionally signed run of decimal digits, and an optionally signed decimal with '.' and at most two decimals.
+INTEGER, MONEY = r"\A[+-]?[0-9]+\z", r"\A[+-]?[0-9]+(\.[0-9]{1,2})?\z"
 
 
 def _typed(name: str, raw: Column) -> Column:
     t = _TYPES[name]
     if t == "string":
         return raw
-    shape = money_shape(raw) if name == "gross" else integer_shape(raw)
     # Only well-formed text reaches the cast, which then fails only on overflow.
-    return F.when(shape, raw.try_cast(t)).cast(t)
+    return F.when(raw.rlike(MONEY if name == "gross" else INTEGER), raw.try_cast(t))
 
 
-def parse_lines(lines: DataFrame, keep: tuple[str, ...] = ("feed_file", "line_no"), sep: str = "\t") -> DataFrame:
+def parse_lines(
+    lines: DataFrame, keep: tuple[str, ...] = ("feed_file", "line_no"), sep: str = "\t", headers: DataFrame | None = None
+) -> DataFrame:
     """Parses the data lines of one delivery per file.
 
-    Output: ``keep`` columns, the seven typed fields, ``line`` (the stored
+    Output: ``keep`` columns (of the lines or the headers), the seven typed fields, ``line`` (the stored
     text), ``n_fields``, ``n_header``, ``extra_fields`` and ``reason``
     (NULL for a valid line, else ``field_count`` or ``bad_value``).  A value
     that does not parse as its type is NULL in the typed field.
 
+    ``headers`` are the :func:`file_headers` of the files, by default those in
+    ``lines``.  When they name an ``arrived_at``, only lines of that delivery count.
+
     Raw fields, typed fields and the verdict are separate projections, so
-    each field is extracted and cast once per line.
+    each field is extracted and cast once per line.  The expressions are kept
+    short: the JVM never compiles a generated method of over 8000 bytes, and
+    parsing is several times slower then.
     """
-    headers, data = split_header_and_data(lines, sep)
-    j = data.join(headers, "feed_file")
-    known = F.array(*[F.lit(c) for c in TRANSACTION_COLUMNS])
+    headers = file_headers(lines.select("feed_file", "line_no", "line"), sep) if headers is None else headers
+    by = [c for c in ("feed_file", "arrived_at") if c in headers.columns]
+    data = lines.filter((F.col("line_no") > 1) & ~is_blank("line"))
+    data = data.select(*dict.fromkeys([*by, *[c for c in keep if c not in headers.columns], "line"]))
+    # The table of headers is small beside the lines, so it is hashed and the lines need no sort.
+    j = data.join(headers.hint("shuffle_hash"), by).withColumn("__fields", _fields("line", sep))
     j = j.select(
         *keep,
         "line",
         *[_raw_field(c).alias(f"__raw_{c}") for c in TRANSACTION_COLUMNS],
-        F.size("fields").alias("n_fields"),
-        F.size("header").alias("n_header"),
-        (F.size(F.array_except("header", known)) > 0).cast("int").alias("extra_fields"),
+        F.size("__fields").alias("n_fields"),
+        "n_header",
+        "extra_fields",
     )
     j = j.select("*", *[_typed(c, F.col(f"__raw_{c}")).alias(c) for c in TRANSACTION_COLUMNS])
-    ok = F.lit(True)
-    for c in TRANSACTION_COLUMNS:
-        if _TYPES[c] != "string":
-            ok = ok & (F.col(f"__raw_{c}").isNull() | F.col(c).isNotNull())
-    reason = (
-        F.when(F.col("n_fields") != F.col("n_header"), F.lit("field_count"))
-        .when(~ok, F.lit("bad_value"))
-        .otherwise(F.lit(None).cast("string"))
-    )
+    bad = [F.col(f"__raw_{c}").isNotNull() & F.col(c).isNull() for c in TRANSACTION_COLUMNS if _TYPES[c] != "string"]
+    reason = F.when(F.col("n_fields") != F.col("n_header"), "field_count").when(reduce(or_, bad), "bad_value")
     return j.select(*keep, *TRANSACTION_COLUMNS, "line", "n_fields", "n_header", "extra_fields", reason.alias("reason"))

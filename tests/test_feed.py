@@ -1,7 +1,10 @@
 """Feed parsing on small made-up deliveries (all values are invented for the test)."""
 
+import contextlib
 import datetime as dt
+import io
 import os
+import re
 
 from pyspark.sql import functions as F
 
@@ -151,3 +154,15 @@ def test_preview_counts_only_lines_with_text(spark, scratch_dir):
         fh.write("\n".join(lines) + "\n")
     found = preview_transactions(spark, folder, 2).collect()
     assert sorted((r.line_no, r.custKey) for r in found) == [(3, 1), (5, 2)]
+
+
+def test_the_jvm_can_compile_the_parser(spark):
+    # Generated code is only shown for plans that are final from the start.
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        with contextlib.redirect_stdout(io.StringIO()) as plan:
+            ingest.parse_feed(spark.createDataFrame(feed_rows(), FEED_SCHEMA)).explain("codegen")
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
+    sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", plan.getvalue())]
+    assert sizes and max(sizes) < 8000
