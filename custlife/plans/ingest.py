@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from custlife.operators.panel import calendar_columns, parse_date_key
-from custlife.sources.feed import earliest_deliveries, first_delivery_headers, first_delivery_lines, parse_lines
+from custlife.sources.feed import earliest_deliveries, first_delivery_headers, parse_lines
 from custlife.sources.tables import TRANSACTION_COLUMNS
 
 TRANSACTION_KEYS = ("feed_file", "line_no")
@@ -43,26 +43,8 @@ def delivery_audit(feed: DataFrame, parsed: DataFrame) -> DataFrame:
     counts = parsed.groupBy("feed_file").agg(
         F.count(F.lit(1)).alias("data_lines"),
         F.count_if(F.col("reason").isNull()).alias("valid_lines"),
-        F.max("extra_fields").alias("__extra"),
-    )
-    headers = (
-        first_delivery_lines(feed.select("feed_file", "line_no", "line", "arrived_at"))
-        .filter(F.col("line_no") == 1)
-        .select(
-            "feed_file",
-            (
-                F.size(
-                    F.array_except(
-                        F.transform(F.split(F.regexp_replace("line", "\r$", ""), "\t", -1), lambda x: F.trim(x)),
-                        F.array(*[F.lit(c) for c in TRANSACTION_COLUMNS]),
-                    )
-                )
-                > 0
-            )
-            .cast("int")
-            .alias("extra_fields"),
-        )
     )
+    headers = first_delivery_headers(feed).select("feed_file", "extra_fields")
     out = d.join(counts, "feed_file", "left").join(headers, "feed_file", "left")
     return out.select(
         "feed_file",
