@@ -2,46 +2,65 @@
 
 Spark's CSV reader maps columns by position and would round a gross with
 three decimals; these files need mapping by header name and strict typing.
-The files are read as text, each line is numbered within its file, line 1
-is taken as the header, and the lines go through the same parser as the
+The files are read as text and the lines go through the same parser as the
 landing feed (:mod:`custlife.sources.feed`) with the fixed seven-column
 schema - nothing is guessed from the data.
 
-Line numbers come from the row position within a file split.  A gzipped
-file is one split, so its lines are numbered from the start of the file;
-for a plain file split in several parts only the first part carries the
-header and the first lines.
+Spark reads the lines of a file split in order, so the header and the first
+lines of each file are picked while they stream by, without a sort.  A gzipped
+file is one split; of a plain file in several splits, only the first one has
+the header and the lines that a preview shows.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from custlife.sources.feed import is_blank, parse_lines
+from custlife.sources.feed import file_headers, is_blank, parse_lines
 from custlife.sources.tables import TRANSACTION_COLUMNS
 
 
 def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Lines of every file under ``path``: ``feed_file``, ``line_no``, ``line``.
-
-    ``line_no`` is exact for the first split of each file (all of a gzipped
-    file); lines of later splits of a large plain file get NULL.
-    """
-    raw = (
+    """Lines of every file under ``path``: ``feed_file``, ``line``, the start of its split and a unique ``line_id``."""
+    return (
         spark.read.option("recursiveFileLookup", "true")
         .text(path)
         .select(
-            F.col("value").alias("line"),
             F.col("_metadata.file_path").alias("feed_file"),
-            F.col("_metadata.file_block_start").alias("__block"),
-            F.monotonically_increasing_id().alias("__id"),
+            F.col("value").alias("line"),
+            F.col("_metadata.file_block_start").alias("split_start"),
+            F.monotonically_increasing_id().alias("line_id"),
         )
     )
-    first = raw.groupBy("feed_file", "__block").agg(F.min("__id").alias("__first"))
-    numbered = raw.join(first, ["feed_file", "__block"])
-    line_no = F.when(F.col("__block") == 0, F.col("__id") - F.col("__first") + 1)
-    return numbered.select("feed_file", line_no.cast("long").alias("line_no"), "line")
+
+
+def first_lines(lines: DataFrame, n: int) -> DataFrame:
+    """The first line and the next ``n`` non-blank ones of each file, with ``line_no``."""
+
+    def pick(batches):
+        file, seen, filled = None, 0, 0
+        for batch in batches:
+            names, blank = batch.column("feed_file"), batch.column("blank").to_numpy(zero_copy_only=False)
+            ends = np.flatnonzero(np.diff(names.dictionary_encode().indices.to_numpy())) + 1
+            line_no, kept = np.zeros(len(blank), np.int64), np.zeros(len(blank), bool)
+            for a, b in zip([0, *ends], [*ends, len(blank)]):
+                if a == b:
+                    continue
+                if (name := names[int(a)].as_py()) != file:
+                    file, seen, filled = name, 0, 0
+                line_no[a:b] = np.arange(seen + 1, seen + b - a + 1)
+                text = ~blank[a:b] & (line_no[a:b] > 1)
+                nth = filled + np.cumsum(text)
+                kept[a:b] = (line_no[a:b] == 1) | (text & (nth <= n))
+                seen, filled = seen + b - a, nth[-1]
+            columns = [names, batch.column("line"), batch.column("line_id"), pa.array(line_no)]
+            yield pa.RecordBatch.from_arrays(columns, ["feed_file", "line", "line_id", "line_no"]).filter(pa.array(kept))
+
+    rows = lines.filter("split_start = 0").select("feed_file", "line", "line_id", is_blank("line").alias("blank"))
+    return rows.mapInArrow(pick, "feed_file string, line string, line_id long, line_no long")
 
 
 def read_transactions(spark: SparkSession, path: str, sep: str = "\t") -> DataFrame:
@@ -51,8 +70,11 @@ def read_transactions(spark: SparkSession, path: str, sep: str = "\t") -> DataFr
     name; extra fields are ignored and missing ones are NULL; a value that
     does not parse as its type is NULL.  Repeated lines are all kept.
     """
-    lines = read_text_lines(spark, path).withColumn("line_no", F.coalesce("line_no", F.lit(2)))
-    return parse_lines(lines, sep=sep).select(*TRANSACTION_COLUMNS)
+    lines = read_text_lines(spark, path)
+    headers = file_headers(first_lines(lines, 0).withColumnRenamed("line_id", "header_id"), sep)
+    # The header lines themselves are left out once they are known.
+    parsed = parse_lines(lines.withColumn("line_no", F.lit(2)), ("line_id", "header_id"), sep, headers)
+    return parsed.filter("line_id <> header_id").select(*TRANSACTION_COLUMNS)
 
 
 def preview_transactions(spark: SparkSession, path: str, n: int = 10, sep: str = "\t") -> DataFrame:
@@ -61,8 +83,5 @@ def preview_transactions(spark: SparkSession, path: str, n: int = 10, sep: str =
     Output: ``feed_file``, ``line_no`` and the seven typed fields.  Trying
     ``sep=","`` and ``sep="\\t"`` shows which separator a file uses.
     """
-    lines = read_text_lines(spark, path).filter((F.col("line_no") == 1) | ((F.col("line_no") > 1) & ~is_blank("line")))
-    # The header and n lines of each file are chosen as text, so only they are parsed.
-    rank = F.row_number().over(Window.partitionBy("feed_file").orderBy("line_no"))
-    chosen = lines.withColumn("__k", rank).filter(F.col("__k") <= n + 1).drop("__k")
+    chosen = first_lines(read_text_lines(spark, path), n)
     return parse_lines(chosen, sep=sep).select("feed_file", "line_no", *TRANSACTION_COLUMNS)

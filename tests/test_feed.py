@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from custlife.plans import ingest
 from custlife.sources.feed import FEED_SCHEMA
-from custlife.sources.text_files import preview_transactions, read_transactions
+from custlife.sources.text_files import first_lines, preview_transactions, read_text_lines, read_transactions
 from custlife.streaming.feed_stream import run_feed_stream
 
 T0 = dt.datetime(2017, 3, 2, 8, 0, 0)
@@ -166,3 +166,16 @@ def test_the_jvm_can_compile_the_parser(spark):
         spark.conf.unset("spark.sql.adaptive.enabled")
     sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", plan.getvalue())]
     assert sizes and max(sizes) < 8000
+
+
+def test_first_lines_of_many_files_are_picked_without_a_sort(spark, tmp_path):
+    # made-up files of different length, some with blank lines
+    for i in range(30):
+        (tmp_path / f"{i:02}.tsv").write_text("\n".join([HEADER, *[""] * (i % 3), *[f"{i}\t2017010{k}" for k in range(1, i % 7 + 1)]]) + "\n")
+    found = preview_transactions(spark, str(tmp_path), 4)
+    lines = sorted((r.custKey, r.line_no, r.dtKey) for r in found.collect())
+    assert lines == [(i, i % 3 + 1 + k, 20170100 + k) for i in range(30) for k in range(1, min(i % 7, 4) + 1)]
+    with contextlib.redirect_stdout(io.StringIO()) as plan:
+        found.explain()
+    assert "Window" not in plan.getvalue() and "Sort" not in plan.getvalue()
+    assert first_lines(read_text_lines(spark, str(tmp_path)), 0).count() == 30
