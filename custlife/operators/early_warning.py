@@ -23,7 +23,7 @@ def snapshots(tx: DataFrame, horizon: int = HORIZON) -> DataFrame:
     customer bought nothing in the next ``horizon`` months; it is NULL where
     these are not over yet.  ``latest`` marks the last month.
     """
-    active = panel.with_period_index(panel.resample_monthly(tx))
+    active = panel.with_period_index(panel.resample_monthly(tx), panel.month_table(panel.sale_periods(tx, "month")))
     order = Window.partitionBy("custKey").orderBy("j")
     spend = F.sum(F.coalesce(F.col("gross"), F.lit(0))).over(order)
     known = active.select("custKey", "j", "n_months", F.row_number().over(order).cast("bigint").alias("frequency"), spend.alias("spend"), F.lead("j").over(order).alias("next"))

@@ -2,6 +2,7 @@
 
 import contextlib
 import io
+import re
 
 import pytest
 
@@ -42,3 +43,8 @@ def test_first_customers_is_a_top_n(spark):
 def test_month_table_is_broadcast(spark):
     text = plan_text(Q.sequenced_panel(spark, data_dir("sf0.001")))
     assert "BroadcastHashJoin" in text or "BroadcastExchange" in text
+
+
+@pytest.mark.parametrize("query", [Q.sequenced_panel, Q.sequenced_panel_monthly, Q.sequenced_lines], ids=lambda q: q.__name__)
+def test_months_are_numbered_from_distinct_days(spark, query):
+    assert re.search(r"Keys \[1\]: \[dtKey#", plan_text(query(spark, data_dir("sf0.001"))))
