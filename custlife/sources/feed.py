@@ -54,7 +54,8 @@ _TYPES = {
 
 
 def _strip_cr(c: Column) -> Column:
-    return F.regexp_replace(c, "\r$", "")
+    # Most lines have none, and looking for one is much cheaper than the expression.
+    return F.when(F.contains(c, F.lit("\r")), F.regexp_replace(c, "\r$", "")).otherwise(c)
 
 
 def is_blank(line: str) -> Column:
