@@ -75,10 +75,17 @@ def earliest_deliveries(feed: DataFrame) -> DataFrame:
     )
 
 
-def first_delivery_lines(feed: DataFrame) -> DataFrame:
-    """The lines of each file's earliest delivery."""
-    first = earliest_deliveries(feed).select("feed_file", "arrived_at")
-    return feed.join(first.hint("shuffle_hash"), ["feed_file", "arrived_at"], "left_semi")
+def first_delivery_lines(feed: DataFrame, partitions: int) -> DataFrame:
+    """The lines of each file's earliest delivery, in so many partitions by ``feed_file``.
+
+    The join needs the lines of a file together as well, so they are shuffled once for both.
+    """
+    first = earliest_deliveries(feed).select(F.col("feed_file").alias("__file"), F.col("arrived_at").alias("__first"))
+    # No delivery is earlier than the first; written as an equality, the time would become a second key to shuffle by.
+    is_first = (F.col("feed_file") == F.col("__file")) & (F.col("arrived_at") <= F.col("__first"))
+    # A semi join would be moved below the partitioning and shuffle the lines again, as would another number on the right.
+    first = first.repartition(partitions, "__file").hint("shuffle_hash")
+    return feed.repartition(partitions, "feed_file").join(first, is_first).select(feed.columns)
 
 
 def _fields(line: str, sep: str) -> Column:
@@ -140,18 +147,24 @@ def parse_lines(
     ``headers`` are the :func:`file_headers` of the files, by default those in
     ``lines``.  When they name an ``arrived_at``, only lines of that delivery count.
 
-    Raw fields, typed fields and the verdict are separate projections, so
-    each field is extracted and cast once per line.  The expressions are kept
-    short: the JVM never compiles a generated method of over 8000 bytes, and
-    parsing is several times slower then.
     """
     headers = file_headers(lines.select("feed_file", "line_no", "line"), sep) if headers is None else headers
     by = [c for c in ("feed_file", "arrived_at") if c in headers.columns]
     data = lines.filter((F.col("line_no") > 1) & ~is_blank("line"))
     data = data.select(*dict.fromkeys([*by, *[c for c in keep if c not in headers.columns], "line"]))
     # The table of headers is small beside the lines, so it is hashed and the lines need no sort.
-    j = data.join(headers.hint("shuffle_hash"), by).withColumn("__fields", _fields("line", sep))
-    j = j.select(
+    return parse_fields(data.join(headers.hint("shuffle_hash"), by), keep, sep)
+
+
+def parse_fields(lines: DataFrame, keep: tuple[str, ...] = (), sep: str = "\t") -> DataFrame:
+    """Parses data lines that have the columns of :func:`file_headers` beside them, as :func:`parse_lines` does.
+
+    Raw fields, typed fields and the verdict are separate projections, so
+    each field is extracted and cast once per line.  The expressions are kept
+    short: the JVM never compiles a generated method of over 8000 bytes, and
+    parsing is several times slower then.
+    """
+    j = lines.withColumn("__fields", _fields("line", sep)).select(
         *keep,
         "line",
         *[_raw_field(c).alias(f"__raw_{c}") for c in TRANSACTION_COLUMNS],

@@ -2,6 +2,7 @@
 
 import contextlib
 import datetime as dt
+import gzip
 import io
 import os
 import re
@@ -9,7 +10,7 @@ import re
 from pyspark.sql import functions as F
 
 from custlife.plans import ingest
-from custlife.sources.feed import FEED_SCHEMA
+from custlife.sources.feed import FEED_SCHEMA, first_delivery_lines
 from custlife.sources.text_files import first_lines, preview_transactions, read_text_lines, read_transactions
 from custlife.streaming.feed_stream import run_feed_stream
 
@@ -179,3 +180,35 @@ def test_first_lines_of_many_files_are_picked_without_a_sort(spark, tmp_path):
         found.explain()
     assert "Window" not in plan.getvalue() and "Sort" not in plan.getvalue()
     assert first_lines(read_text_lines(spark, str(tmp_path)), 0).count() == 30
+
+
+def test_small_gzipped_files_are_taken_whole_with_the_same_rows(spark, tmp_path):
+    # made-up file with a byte order mark, all line ends, blank lines and a byte that is not UTF-8
+    text = HEADER.encode("utf-8-sig") + b"\r\n1\t20170101\t5\tHat \xff\tweb\t2\t1.50\r2\t20170102\r\n\n \n3\t20170103\t5\tCaf\xc3\xa9\tweb\t1\t1.00"
+    for folder in ("gzipped", "plain", "both"):
+        (tmp_path / folder).mkdir()
+    for folder in ("gzipped", "both"):
+        (tmp_path / folder / "a.tsv.gz").write_bytes(gzip.compress(text))
+        (tmp_path / folder / "empty.tsv.gz").write_bytes(gzip.compress(b""))
+        (tmp_path / folder / "header.tsv.gz").write_bytes(gzip.compress(HEADER.encode()))
+    for folder in ("plain", "both"):
+        (tmp_path / folder / "a.tsv").write_bytes(text)
+
+    def rows(folder):
+        found = read_transactions(spark, str(tmp_path / folder)).withColumn("productDesc", F.hex("productDesc"))
+        return sorted(found.collect(), key=str)
+
+    assert len(rows("plain")) == 3 and rows("gzipped") == rows("plain")
+    assert rows("both") == sorted(rows("plain") * 2, key=str)
+    with contextlib.redirect_stdout(io.StringIO()) as plan:
+        read_transactions(spark, str(tmp_path / "gzipped")).explain()
+    assert "binaryFile" in plan.getvalue()
+
+
+def test_lines_of_first_deliveries_are_shuffled_once(spark):
+    lines = first_delivery_lines(spark.createDataFrame(feed_rows(), FEED_SCHEMA), 3)
+    assert sorted((r.feed_file, r.line_no) for r in lines.collect()) == sorted((f, n) for f, n, _, at in feed_rows() if at == T0)
+    assert {r.arrived_at for r in lines.select("arrived_at").distinct().collect()} == {T0}
+    with contextlib.redirect_stdout(io.StringIO()) as plan:
+        lines.sortWithinPartitions("feed_file", "line_no").explain()
+    assert plan.getvalue().count("hashpartitioning(feed_file") == 2  # the lines, and the deliveries before they are grouped
