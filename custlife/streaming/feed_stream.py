@@ -170,10 +170,14 @@ class FeedSink:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         t = self.tables
-        batch = batch.select("feed_file", "line_no", "line", "arrived_at").persist(StorageLevel.MEMORY_AND_DISK)
+        # Not cached: most steps read few columns or lines of the landed files, which costs less than copying the batch.
+        batch = batch.select("feed_file", "line_no", "line", "arrived_at")
         deliveries, lines = self.accepted_lines(batch, batch_id)
 
-        parsed = parse_lines(self.lines_with_header(lines, batch_id)).persist(StorageLevel.MEMORY_AND_DISK)
+        parsed = parse_lines(self.lines_with_header(lines, batch_id))
+        # Only rejected lines keep their text, which is larger than all their fields.
+        rejected = F.when(F.col("reason").isNotNull(), F.col("line")).alias("line")
+        parsed = parsed.select("feed_file", "line_no", *TRANSACTION_COLUMNS, rejected, "reason").persist(StorageLevel.MEMORY_AND_DISK)
         valid = parsed.filter(F.col("reason").isNull()).select("feed_file", "line_no", *TRANSACTION_COLUMNS)
         _write_batch(valid, t.transactions, batch_id)
         _write_batch(parsed.filter(F.col("reason").isNotNull()).select("feed_file", "line_no", "line", "reason"),
@@ -188,7 +192,6 @@ class FeedSink:
         _write_batch(deliveries, t.ledger, batch_id)
         parsed.unpersist()
         deliveries.unpersist()
-        batch.unpersist()
 
 
 def feed_stream_reader(spark: SparkSession, landing: str, max_files_per_trigger: int = 100) -> DataFrame:

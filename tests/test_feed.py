@@ -104,6 +104,9 @@ def test_stream_matches_batch_across_restart_and_redelivery(spark, scratch_dir):
     got = sorted(tuple(r) for r in spark.read.parquet(tables.transactions).drop("batch_id").collect())
     batch = ingest.valid_transactions(ingest.parse_feed(spark.createDataFrame(rows, schema)))
     assert got == sorted(tuple(r) for r in batch.collect())
+    refused = ingest.quarantined_lines(ingest.parse_feed(spark.createDataFrame(rows, schema))).select("feed_file", "line_no", "line", "reason")
+    kept = spark.read.parquet(tables.quarantine).select(refused.columns)
+    assert sorted(map(tuple, kept.collect())) == sorted(map(tuple, refused.collect())) != []
     monthly = {(r.custKey, str(r.ymo)): (float(r.gross), r.num_sku) for r in tables.read_monthly(spark).collect()}
     assert monthly == {(11, "2017-03-01"): (10.5, 1), (12, "2017-03-01"): (-4.25, 1), (None, "2017-03-01"): (8.0, 1),
                        (21, "2017-03-01"): (30.0, 1)}
